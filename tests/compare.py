@@ -47,17 +47,27 @@ def _norm(v):
     return v
 
 
-def spark_rows(df: DataFrame) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in _spark_normalized(df).collect())
+def _shape(row, columns, reshape):
+    values = [_norm(v) for v in row]
+    if reshape:
+        values = [reshape[c](v) if c in reshape and v is not None else v for c, v in zip(columns, values)]
+    return tuple(values)
 
 
-def duck_rows(sql: str, tables_dir: str, names: list[str]) -> Counter:
+def spark_rows(df: DataFrame, reshape=None) -> Counter:
+    norm = _spark_normalized(df)
+    return Counter(_shape(row, norm.columns, reshape) for row in norm.collect())
+
+
+def duck_rows(sql: str, tables_dir: str, names: list[str], reshape=None) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in names:
         path = Path(tables_dir) / f"{name}.parquet"
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return Counter(_shape(row, columns, reshape) for row in cur.fetchall())
 
 
 TABLES = [
@@ -66,9 +76,11 @@ TABLES = [
 ]
 
 
-def assert_same(df: DataFrame, sql: str, tables_dir: str) -> None:
-    got = spark_rows(df)
-    want = duck_rows(sql, tables_dir, TABLES)
+def assert_same(df: DataFrame, sql: str, tables_dir: str, reshape=None) -> None:
+    """Equal as multisets of rows; ``reshape`` maps a column name to a function
+    that turns its text into a comparable value (for CSV or JSON bodies)."""
+    got = spark_rows(df, reshape)
+    want = duck_rows(sql, tables_dir, TABLES, reshape)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
