@@ -68,7 +68,7 @@ class Extraction:
     observations: DataFrame
 
 
-def _sensor_plan(windows: DataFrame, kind: UploadKind) -> tuple[list[str], int]:
+def sensor_plan(windows: DataFrame, kind: UploadKind) -> tuple[list[str], int]:
     """Sensors the selected series read and the number of windows.
 
     One small action over the catalog: it prunes the upload scan to the
@@ -103,9 +103,25 @@ def extract_observations(
     window are dropped. Series without any non-null value are dropped.
     """
     windows = catalog.series_windows(series, sites, start, end, required, table, column)
-    sensors, n_windows = _sensor_plan(windows, kind)
-    device_col = kind.device_column
+    sensors, n_windows = sensor_plan(windows, kind)
+    matched, trimmed = match_and_correct(uploads, windows, sensors, n_windows, start, end, kind, max_broadcast_rows)
+    series_counts, kept = finish_observations(windows, trimmed, n_windows, max_broadcast_rows)
+    return Extraction(windows=windows, matched=matched, trimmed=trimmed, series=series_counts, observations=kept)
 
+
+def match_and_correct(
+    uploads: DataFrame,
+    windows: DataFrame,
+    sensors: list[str],
+    n_windows: int,
+    start: dt.datetime,
+    end: dt.datetime,
+    kind: UploadKind = LOGGER,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Distinct readings matched to windows, and the corrected rows that stay
+    inside their window. Works on a whole table or on one micro-batch."""
+    device_col = kind.device_column
     lo, hi = kind.arrival_wall_bounds(start, end)
     base = uploads.where(
         F.col("server_time").isNotNull()
@@ -116,25 +132,24 @@ def extract_observations(
     if sensors:
         long = readings.unpivot_readings(base, sensors, device_col)
     else:
-        long = base.select("table_name", device_col, "server_time", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("double").alias("value")).where(F.lit(False))
-
+        empty = base.where(F.lit(False))
+        long = empty.select("table_name", device_col, "server_time", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("double").alias("value"))
     matched = readings.assign_readings_to_series(long, windows, kind, n_windows, max_broadcast_rows)
-    key = ["series_id", "table_name", "column_name", device_col, "server_time", "value"]
-    matched = matched.dropDuplicates(key)
-
+    matched = matched.dropDuplicates(["series_id", "table_name", "column_name", device_col, "server_time", "value"])
     corrected = readings.correct_clock_drift(matched.withColumn("device_ts", kind.device(F.col("h"))))
-    trimmed = readings.trim_to_window(corrected)
+    return matched, readings.trim_to_window(corrected)
+
+
+SERIES_INFO_COLUMNS = ("series_id", "site_id", "site_code", "archive_series_id", "series_guid", "location_id", "portal_token", "feature_guid", "valid_from")
+
 
+def finish_observations(windows: DataFrame, trimmed: DataFrame, n_windows: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Per-series counts and the observations of series with values."""
     counts = readings.count_series_rows(trimmed)
     series_counts = windows.join(counts, "series_id", "inner")
-
-    info = bounded_broadcast(
-        windows.select("series_id", "site_id", "site_code", "archive_series_id", "series_guid", "location_id", "portal_token", "feature_guid", "valid_from"),
-        max_broadcast_rows,
-        n_windows,
-    )
+    info = bounded_broadcast(windows.select(*SERIES_INFO_COLUMNS), max_broadcast_rows, n_windows)
     kept = readings.drop_empty_series(trimmed, counts, n_windows, max_broadcast_rows).join(info, "series_id", "inner")
-    return Extraction(windows=windows, matched=matched, trimmed=trimmed, series=series_counts, observations=kept)
+    return series_counts, kept
 
 
 def observations_table(extraction: Extraction) -> DataFrame:
