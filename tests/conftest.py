@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from fieldlog.session import build_session  # noqa: E402
-
 
 def _data_dir() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -28,6 +26,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from fieldlog.session import build_session
+
     session = build_session("local[4]", 4, "fieldlog-tests")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldlog-tests-ckpt-"))
     yield session
