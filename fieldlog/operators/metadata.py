@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.functions.xml_attrs import xml_root_attributes
+from fieldlog.session import fan_out
 
 # Comments left behind by correction edits; such notes are deleted.
 JUNK_NOTE_PHRASES = ("Correction was edited", "Correction was marked as undone", "Correction was marked as done")
@@ -40,8 +41,9 @@ def attr(name: str) -> Column:
 
 
 def expand_metadata_attributes(meta: DataFrame) -> DataFrame:
-    """Every annotation with its root attributes as ``attrs`` and ``parsed``."""
-    return meta.withColumn("attrs", xml_root_attributes(F.col("xml_blob"))).withColumn("parsed", F.col("attrs").isNotNull())
+    """Every annotation with its root attributes as ``attrs`` and ``parsed``.
+    Parsing runs in Python workers, so an under-split table is spread first."""
+    return fan_out(meta, ["meta_id"]).withColumn("attrs", xml_root_attributes(F.col("xml_blob"))).withColumn("parsed", F.col("attrs").isNotNull())
 
 
 def describe_archive_series(archive_series: DataFrame, locations: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fieldlog.functions import clocks
 from fieldlog.operators import catalog, readings
 from fieldlog.operators.readings import LOGGER, WEATHER, UploadKind
-from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, scratch_path
 from fieldlog.sources.tables import read_table
 
 # Request used when a caller names none: October 2024 through February 2025 at UTC-5.
@@ -91,6 +91,7 @@ def extract_observations(
     column: str | None = None,
     kind: UploadKind = LOGGER,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    materialize: bool = True,
 ) -> Extraction:
     """Clock-corrected long observations of every selected series within the
     request window.
@@ -101,10 +102,23 @@ def extract_observations(
     series' query window; the device clock is read at the series offset, the
     drift correction is applied and rows whose corrected time leaves the
     window are dropped. Series without any non-null value are dropped.
+
+    With ``materialize`` the corrected rows are written once (eagerly) to a
+    new folder under the shared checkpoint folder, so the uploads are read
+    once.
     """
     windows = catalog.series_windows(series, sites, start, end, required, table, column)
     sensors, n_windows = sensor_plan(windows, kind)
     matched, trimmed = match_and_correct(uploads, windows, sensors, n_windows, start, end, kind, max_broadcast_rows)
+    if materialize:
+        # The corrected rows feed both the per-series counts and the output.
+        # Writing them once as a table in the shared checkpoint folder keeps
+        # the scan and the repeat-removal shuffle from running twice and cuts
+        # lineage, so a lost executor does not redo the extraction.
+        spark = trimmed.sparkSession
+        path = scratch_path(spark, "corrected-readings")
+        trimmed.write.parquet(path)
+        trimmed = spark.read.parquet(path)
     series_counts, kept = finish_observations(windows, trimmed, n_windows, max_broadcast_rows)
     return Extraction(windows=windows, matched=matched, trimmed=trimmed, series=series_counts, observations=kept)
 
@@ -126,21 +140,46 @@ def match_and_correct(
     base = uploads.where(
         F.col("server_time").isNotNull()
         & F.col(device_col).isNotNull()
+        & F.col("table_name").isNotNull()
+        & kind.arrival().isNotNull()
         & (F.col("server_time") >= lo)
         & (F.col("server_time") <= hi)
     )
+    base = fan_out(base, ["server_time", device_col])
     if sensors:
         long = readings.unpivot_readings(base, sensors, device_col)
     else:
         empty = base.where(F.lit(False))
         long = empty.select("table_name", device_col, "server_time", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("double").alias("value"))
-    matched = readings.assign_readings_to_series(long, windows, kind, n_windows, max_broadcast_rows)
-    matched = matched.dropDuplicates(["series_id", "table_name", "column_name", device_col, "server_time", "value"])
-    corrected = readings.correct_clock_drift(matched.withColumn("device_ts", kind.device(F.col("h"))))
-    return matched, readings.trim_to_window(corrected)
+    joined = readings.assign_readings_to_series(long, windows, kind, n_windows, max_broadcast_rows)
+    matched = joined.select("series_id", "table_name", "column_name", device_col, "server_time", "arrival", "value").distinct()
+    corrected = readings.correct_clock_drift(joined.withColumn("device_ts", kind.device(F.col("h"))))
+    # Correction and trim are per row, so they run before the one shuffle;
+    # the distinct then removes repeats on the full reading key (the
+    # corrected columns depend on it alone).
+    # A series reads exactly one (table, column), so the series id stands in
+    # for both in the shuffle key; they are joined back from the catalog.
+    trimmed = (
+        readings.trim_to_window(corrected)
+        .select("series_id", device_col, "server_time", "value", "ts", "server_offset_s", "time_correction_s")
+        .distinct()
+    )
+    return matched, trimmed
 
 
-SERIES_INFO_COLUMNS = ("series_id", "site_id", "site_code", "archive_series_id", "series_guid", "location_id", "portal_token", "feature_guid", "valid_from")
+SERIES_INFO_COLUMNS = (
+    "series_id",
+    "site_id",
+    "site_code",
+    "table_name",
+    "column_name",
+    "archive_series_id",
+    "series_guid",
+    "location_id",
+    "portal_token",
+    "feature_guid",
+    "valid_from",
+)
 
 
 def finish_observations(windows: DataFrame, trimmed: DataFrame, n_windows: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:

@@ -66,3 +66,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, kno
     """
     rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def fan_out(df: DataFrame, columns: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-split input over the cluster.
+
+    A large table stored in few files (or few row groups) scans in few tasks,
+    and every narrow step after the scan inherits that. When the scan yields
+    fewer partitions than the cluster's default parallelism, the rows are
+    hash-partitioned on ``columns`` (chosen to vary within any hot key, e.g.
+    arrival time) into that many partitions; a well-split input is left as
+    is, so at scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *columns) if columns else df.repartition(target)

@@ -29,7 +29,7 @@ from fieldlog.operators import catalog, payloads
 from fieldlog.plans import extraction
 from fieldlog.session import DEFAULT_BROADCAST_ROWS
 
-READING_KEY = ["series_id", "table_name", "column_name", "logger_time", "server_time", "value"]
+READING_KEY = ["series_id", "logger_time", "server_time", "value"]
 STORED_COLUMNS = READING_KEY + ["ts", "server_offset_s", "time_correction_s", "arrival_date"]
 
 
@@ -90,8 +90,6 @@ def extraction_store_schema() -> T.StructType:
     return T.StructType(
         [
             T.StructField("series_id", T.LongType()),
-            T.StructField("table_name", T.StringType()),
-            T.StructField("column_name", T.StringType()),
             T.StructField("logger_time", T.LongType()),
             T.StructField("server_time", T.TimestampNTZType()),
             T.StructField("value", T.DoubleType()),
