@@ -220,8 +220,8 @@ def order_observations(observations: DataFrame, layout: str = "archive", checkpo
 
     The rows are range-partitioned and sorted in parallel; each row's number
     is its position in its partition plus the sizes of earlier partitions
-    (one small aggregate). The sorted, tagged rows are checkpointed so both
-    passes see the same partitions.
+    (one small aggregate). The sorted, tagged rows are written once under the
+    shared checkpoint folder so both passes see the same numbering.
     """
     layouts = {
         "extract": ["table_name", "column_name", "ts"],
@@ -236,7 +236,10 @@ def order_observations(observations: DataFrame, layout: str = "archive", checkpo
         .withColumn("_row", F.monotonically_increasing_id())
     )
     if checkpoint:
-        tagged = tagged.checkpoint(eager=True)
+        spark = tagged.sparkSession
+        path = scratch_path(spark, "ordered-observations")
+        tagged.write.parquet(path)
+        tagged = spark.read.parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

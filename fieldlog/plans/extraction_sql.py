@@ -162,3 +162,10 @@ SELECT table_name, logger_time, server_time, column_name, value FROM (
                battery, signal_percent, rssi, do_percent, do_ppm, do_temp_c FROM logger_rows)
   UNPIVOT INCLUDE NULLS (value FOR column_name IN (ctd_depth, ctd_temp, ctd_cond, turb_low, turb_high, board_temp,
                                                   battery, signal_percent, rssi, do_percent, do_ppm, do_temp_c)))"""
+
+ORDER_OBSERVATIONS = _with(_SERIES_CLOCK, _WINDOWS, _READINGS) + """
+SELECT row_number() OVER (ORDER BY table_name ASC NULLS LAST, valid_from ASC NULLS LAST, column_name ASC NULLS LAST,
+                                   ts ASC NULLS LAST, series_id ASC NULLS LAST, value ASC NULLS LAST,
+                                   server_offset_s ASC NULLS LAST) AS seq,
+       series_id, table_name, column_name, ts, value, server_offset_s
+FROM counted WHERE n_values > 0"""

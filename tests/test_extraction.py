@@ -25,6 +25,7 @@ CASES = [
     (extraction.run_publishable_sites, extraction_sql.PUBLISHABLE_SITES),
     (extraction.run_series_with_sites, extraction_sql.SERIES_WITH_SITES),
     (extraction.run_unpivot_readings, extraction_sql.UNPIVOT_READINGS),
+    (extraction.run_order_observations, extraction_sql.ORDER_OBSERVATIONS),
 ]
 
 
