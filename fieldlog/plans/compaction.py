@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlog.operators import metadata as md
+from fieldlog.session import scratch_path
 from fieldlog.sources.snapshots import write_snapshot
 from fieldlog.sources.tables import read_table
 
@@ -25,13 +26,29 @@ class Compaction:
     summary: DataFrame
 
 
-def compact_metadata(meta: DataFrame, archive_series: DataFrame, locations: DataFrame, parameters: DataFrame, expanded: DataFrame | None = None) -> Compaction:
-    """Plan the whole compaction. ``expanded`` may be passed in already
-    parsed (for example checkpointed) so the XML is parsed once."""
+def compact_metadata(
+    meta: DataFrame,
+    archive_series: DataFrame,
+    locations: DataFrame,
+    parameters: DataFrame,
+    expanded: DataFrame | None = None,
+    materialize: bool = True,
+) -> Compaction:
+    """Plan the whole compaction.
+
+    The classified annotations (parsed, grouped, flagged) feed the delete
+    set, the range updates and the summary. With ``materialize`` they are
+    written once to a new folder under the shared checkpoint folder, so the
+    XML is parsed and the groups are shuffled once."""
     expanded = expanded if expanded is not None else md.expand_metadata_attributes(meta)
     described = md.describe_archive_series(archive_series, locations, parameters)
     clean = md.cleanable(expanded, archive_series)
     classified = md.classify(md.dedupe_metadata(clean))
+    if materialize:
+        spark = classified.sparkSession
+        path = scratch_path(spark, "classified-annotations")
+        classified.write.parquet(path)
+        classified = spark.read.parquet(path)
     updates = md.metadata_range_updates(classified)
     rewrites = md.rewrite_metadata_range(updates, classified)
     delete_set = md.metadata_delete_set(classified)
@@ -51,10 +68,9 @@ def compact_metadata(meta: DataFrame, archive_series: DataFrame, locations: Data
 
 def run_and_write(meta: DataFrame, archive_series: DataFrame, locations: DataFrame, parameters: DataFrame, out_root: str) -> dict:
     """Compact and write the cleaned table, the change set and the summary as
-    new snapshots. Parsed blobs are checkpointed once, so the three writes
-    share one parse and survive a lost executor."""
-    expanded = md.expand_metadata_attributes(meta).checkpoint(eager=True)
-    job = compact_metadata(meta, archive_series, locations, parameters, expanded)
+    new snapshots. The classified annotations are written once, so the three
+    writes share one parse and survive a lost executor."""
+    job = compact_metadata(meta, archive_series, locations, parameters)
     return {
         "metadata": write_snapshot(job.cleaned, out_root, "metadata"),
         "metadata_changes": write_snapshot(job.changes, out_root, "metadata_changes"),

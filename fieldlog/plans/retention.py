@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlog.operators import retention
+from fieldlog.session import scratch_path
 from fieldlog.sources.snapshots import write_snapshot
 from fieldlog.sources.tables import read_table
 
@@ -31,10 +32,13 @@ def apply_retention(log: DataFrame, series: DataFrame, now: dt.datetime = retent
 
 def run_and_write(log: DataFrame, series: DataFrame, out_root: str, now: dt.datetime = retention.DEFAULT_NOW) -> dict:
     """Apply retention and write the surviving log and the summary as new
-    snapshots. The tagged log is checkpointed once so both writes read the
-    same tags."""
+    snapshots. The tagged log is written once under the shared checkpoint
+    folder so both writes read the same tags."""
     run = apply_retention(log, series, now)
-    tagged = run.tagged.checkpoint(eager=True)
+    spark = log.sparkSession
+    tagged_path = scratch_path(spark, "tagged-events")
+    run.tagged.write.parquet(tagged_path)
+    tagged = spark.read.parquet(tagged_path)
     retained = tagged.where(F.col("rule").isNull()).select(*log.columns)
     log_path = write_snapshot(retained, out_root, "event_log", partition_by=None)
     summary_path = write_snapshot(retention.retention_summary(tagged).coalesce(1), out_root, "retention_summary")

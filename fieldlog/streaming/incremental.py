@@ -73,6 +73,11 @@ class IncrementalExtraction:
 
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.new_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Range-partitioning on (date, series) gives each task a contiguous
+        # slice, so a batch spanning many days writes about one file per day
+        # instead of one per task and day; a busy day still spans tasks.
+        tasks = batch.sparkSession.sparkContext.defaultParallelism
+        fresh = fresh.repartitionByRange(tasks, "arrival_date", "series_id")
         fresh.write.mode("append").partitionBy("arrival_date").parquet(self.store_path)
 
     def observations(self, spark: SparkSession) -> DataFrame:
