@@ -142,3 +142,43 @@ def update_series_dates(series: DataFrame, starts: DataFrame, ends: DataFrame) -
         "series_guid",
         (F.col("_from").isNotNull() | F.col("_to").isNotNull()).alias("updated"),
     )
+
+
+def logger_upload_health(uploads: DataFrame) -> DataFrame:
+    """Per logger table: uploads, rows without arrival or device clock, exact
+    repeats, retransmissions (same device clock and values, later arrival)
+    and arrival extent, to find loggers whose uploads need attention.
+
+    Repeats and retransmissions are counted from distinct rows; each distinct
+    shuffles on a key that includes the device clock, so a busy logger is
+    spread over all tasks, and the per-logger counts that follow are partial
+    aggregations."""
+    values = [F.col(c) for c in schemas.LOGGER_SENSORS]
+    rows = uploads.select("table_name", "logger_time", "server_time", *values)
+    distinct_rows = rows.distinct().groupBy("table_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    clocked = rows.where(F.col("logger_time").isNotNull() & F.col("server_time").isNotNull())
+    readings = (
+        clocked.select("table_name", "logger_time", *values)
+        .distinct()
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("n_readings"))
+    )
+    clocked_distinct = clocked.distinct().groupBy("table_name").agg(F.count(F.lit(1)).alias("n_clocked_distinct"))
+    totals = uploads.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
+        F.count_if(F.col("server_time").isNull()).alias("n_no_arrival"),
+        F.count_if(F.col("server_time").isNotNull() & F.col("logger_time").isNull()).alias("n_no_device_clock"),
+        F.min("server_time").alias("first_arrival"),
+        F.max("server_time").alias("last_arrival"),
+    )
+    joined = totals.join(distinct_rows, "table_name", "left").join(readings, "table_name", "left").join(clocked_distinct, "table_name", "left")
+    return joined.select(
+        "table_name",
+        "n_uploads",
+        "n_no_arrival",
+        "n_no_device_clock",
+        (F.col("n_uploads") - F.coalesce(F.col("n_distinct"), F.lit(0))).alias("n_exact_repeats"),
+        (F.coalesce(F.col("n_clocked_distinct"), F.lit(0)) - F.coalesce(F.col("n_readings"), F.lit(0))).alias("n_retransmissions"),
+        "first_arrival",
+        "last_arrival",
+    )

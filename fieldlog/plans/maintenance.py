@@ -89,3 +89,7 @@ def series_daily_coverage(observations: DataFrame) -> DataFrame:
 
 def run_series_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
     return series_daily_coverage(extraction.run_extract_observations(spark, root))
+
+
+def run_logger_upload_health(spark: SparkSession, root: str) -> DataFrame:
+    return extents.logger_upload_health(read_table(spark, root, "logger_rows"))

@@ -79,3 +79,21 @@ SERIES_DAILY_COVERAGE = (
 SELECT series_id, CAST(ts - INTERVAL 5 HOUR AS DATE) AS day, count(*) AS n_rows, count(DISTINCT ts) AS n_instants
 FROM obs GROUP BY 1, 2"""
 )
+
+_SENSORS = "ctd_depth, ctd_temp, ctd_cond, turb_low, turb_high, board_temp, battery, signal_percent, rssi, do_percent, do_ppm, do_temp_c"
+
+LOGGER_UPLOAD_HEALTH = f"""
+WITH totals AS (
+  SELECT table_name, count(*) AS n_uploads, count(*) FILTER (WHERE server_time IS NULL) AS n_no_arrival,
+         count(*) FILTER (WHERE server_time IS NOT NULL AND logger_time IS NULL) AS n_no_device_clock,
+         min(server_time) AS first_arrival, max(server_time) AS last_arrival
+  FROM logger_rows GROUP BY table_name
+),
+dist AS (SELECT table_name, count(*) AS n FROM (SELECT DISTINCT table_name, logger_time, server_time, {_SENSORS} FROM logger_rows) GROUP BY 1),
+clocked AS (SELECT * FROM logger_rows WHERE logger_time IS NOT NULL AND server_time IS NOT NULL),
+readings AS (SELECT table_name, count(*) AS n FROM (SELECT DISTINCT table_name, logger_time, {_SENSORS} FROM clocked) GROUP BY 1),
+cdist AS (SELECT table_name, count(*) AS n FROM (SELECT DISTINCT table_name, logger_time, server_time, {_SENSORS} FROM clocked) GROUP BY 1)
+SELECT t.table_name, t.n_uploads, t.n_no_arrival, t.n_no_device_clock,
+       t.n_uploads - coalesce(d.n, 0) AS n_exact_repeats, coalesce(c.n, 0) - coalesce(r.n, 0) AS n_retransmissions,
+       t.first_arrival, t.last_arrival
+FROM totals t LEFT JOIN dist d USING (table_name) LEFT JOIN readings r USING (table_name) LEFT JOIN cdist c USING (table_name)"""

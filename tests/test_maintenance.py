@@ -22,6 +22,7 @@ CASES = [
     (maintenance.run_shift_logger_clock, maintenance_sql.SHIFT_LOGGER_CLOCK),
     (maintenance.run_sensor_time_extent, maintenance_sql.SENSOR_TIME_EXTENT),
     (maintenance.run_series_daily_coverage, maintenance_sql.SERIES_DAILY_COVERAGE),
+    (maintenance.run_logger_upload_health, maintenance_sql.LOGGER_UPLOAD_HEALTH),
 ]
 
 
