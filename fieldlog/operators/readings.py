@@ -192,3 +192,12 @@ def drop_empty_series(rows: DataFrame, counts: DataFrame, count_rows: int | None
     keep = counts.where(F.col("n_values") > 0).select("series_id", "n_values")
     return rows.join(bounded_broadcast(keep, max_broadcast_rows, count_rows), "series_id", "inner")
 
+
+
+def stack_series(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-source readings into one frame (a union by column name;
+    columns a source lacks are null)."""
+    stacked = frames[0]
+    for df in frames[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    return stacked
