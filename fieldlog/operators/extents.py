@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fieldlog import schemas
 from fieldlog.functions import clocks
 from fieldlog.operators.readings import LOGGER, unpivot_readings
+from fieldlog.session import bounded_broadcast
 
 # A logger whose median clock offset exceeds this is a year off.
 YEAR_OFF_THRESHOLD_S = 360 * 86400
@@ -71,10 +72,11 @@ def year_off_shifts(uploads: DataFrame) -> DataFrame:
 
 def shift_logger_clock(uploads: DataFrame, shifts: DataFrame) -> DataFrame:
     """Device time at UTC-5 and the same time after the logger's known shift.
-    The shift table has one row per logger, so it is broadcast."""
+    The shift table has at most one row per logger and is broadcast within
+    the row bound."""
     device = LOGGER.device(clocks.DEFAULT_OFFSET_HOURS)
     rows = uploads.where(F.col("logger_time").isNotNull()).select("table_name", "logger_time", device.alias("device_ts"))
-    return rows.join(F.broadcast(shifts), "table_name", "left").select(
+    return rows.join(bounded_broadcast(shifts), "table_name", "left").select(
         "table_name",
         "logger_time",
         "device_ts",
@@ -90,7 +92,7 @@ def sensor_time_extent(uploads: DataFrame, shifts: DataFrame, now: dt.datetime)
     device = LOGGER.device(clocks.DEFAULT_OFFSET_HOURS)
     upper = clocks.instant_lit(clocks.to_utc(now) + dt.timedelta(days=1))
     kept = long.withColumn("device_ts", device).where(F.col("device_ts").between(clocks.instant_lit(EARLIEST_DEVICE_TIME), upper))
-    shifted = kept.join(F.broadcast(shifts), "table_name", "left").withColumn(
+    shifted = kept.join(bounded_broadcast(shifts), "table_name", "left").withColumn(
         "ts", F.timestamp_add("SECOND", F.coalesce(F.col("shift_s"), F.lit(0).cast("long")), F.col("device_ts"))
     )
     return shifted.groupBy("table_name", "column_name").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.functions.xml_attrs import xml_root_attributes
-from fieldlog.session import fan_out
+from fieldlog.session import bounded_broadcast, fan_out
 
 # Comments left behind by correction edits; such notes are deleted.
 JUNK_NOTE_PHRASES = ("Correction was edited", "Correction was marked as undone", "Correction was marked as done")
@@ -64,7 +64,7 @@ def describe_archive_series(archive_series: DataFrame, locations: DataFrame, par
 
 def with_series_flag(expanded: DataFrame, archive_series: DataFrame) -> DataFrame:
     """Add ``orphan``: the annotation's archive series is unknown."""
-    known = archive_series.select(F.col("archive_series_id").alias("_known_id")).distinct()
+    known = bounded_broadcast(archive_series.select(F.col("archive_series_id").alias("_known_id")).distinct())
     joined = expanded.join(known, expanded["archive_series_id"] == known["_known_id"], "left")
     return joined.withColumn("orphan", F.col("_known_id").isNull()).drop("_known_id")
 

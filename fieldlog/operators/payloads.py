@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.functions import clocks
+from fieldlog.session import bounded_broadcast
 
 APPEND_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Quality fields of an archive append line after time and value.
@@ -46,9 +47,9 @@ def resolve_target_zone(windows: DataFrame, archive_series: DataFrame, locations
 def localize_observations(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Observations of resolved destinations with ``local_ts``, the instant as
     wall time at the destination's offset. The zone table has one row per
-    destination pair (catalog-sized) and is broadcast."""
+    destination pair (catalog-sized) and is broadcast within the row bound."""
     z = zones.where(F.col("resolved")).select("archive_series_id", "location_id", "utc_offset_hours")
-    joined = observations.join(F.broadcast(z), ["archive_series_id", "location_id"])
+    joined = observations.join(bounded_broadcast(z), ["archive_series_id", "location_id"])
     return joined.withColumn("local_ts", clocks.instant_to_wall(F.col("ts"), F.col("utc_offset_hours")))
 
 
@@ -103,7 +104,7 @@ def archive_sync_plan(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Per destination series: whether every (series, location) pair feeding
     it resolves, deployments, points, values and time span; nothing is sent."""
     z = zones.select("archive_series_id", "location_id", "resolved")
-    joined = observations.join(F.broadcast(z), ["archive_series_id", "location_id"], "left")
+    joined = observations.join(bounded_broadcast(z), ["archive_series_id", "location_id"], "left")
     return joined.groupBy("archive_series_id").agg(
         F.bool_and(F.coalesce(F.col("resolved"), F.lit(False))).alias("resolved"),
         F.count_distinct("series_id").alias("n_series"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.functions import clocks
+from fieldlog.session import bounded_broadcast
 
 # The archive's API loader account and its system account.
 API_USER = "svc_api_loader"
@@ -67,10 +68,11 @@ def streamed_series_origins(series: DataFrame) -> DataFrame:
 def with_streamed_flag(log: DataFrame, series: DataFrame) -> DataFrame:
     """Add ``streamed``: the origin names a destination id of the catalog.
 
-    The id list has one row per catalog destination, so it is small; Spark
-    broadcasts it when its size statistics allow and shuffles otherwise.
+    The id list has one row per catalog destination; it is broadcast when
+    its row count is within bounds, so the log (whose origins are mostly
+    '0' or empty, a hot key) is never shuffled for this match.
     """
-    origins = streamed_series_origins(series)
+    origins = bounded_broadcast(streamed_series_origins(series))
     joined = log.join(origins, log["origin"] == origins["streamed_origin"], "left")
     return joined.withColumn("streamed", F.col("streamed_origin").isNotNull()).drop("streamed_origin")
 
@@ -116,7 +118,7 @@ def expire_by_user(log: DataFrame, api_user: str = API_USER) -> DataFrame:
 
 def expire_streamed_series_events(log: DataFrame, series: DataFrame, system_user: str = SYSTEM_USER) -> DataFrame:
     """System processing events on catalogued destination series (rule 2)."""
-    origins = streamed_series_origins(series)
+    origins = bounded_broadcast(streamed_series_origins(series))
     processing = log.where(_processing(system_user))
     return processing.join(origins, processing["origin"] == origins["streamed_origin"], "left_semi").select("event_id", "event_time", "origin")
 
