@@ -111,9 +111,10 @@ def normalize_weather_clocks(wide: DataFrame) -> DataFrame:
 
 def decode_series_clocks(wide: DataFrame, series: DataFrame) -> DataFrame:
     """Each upload paired with every series reading its table, with the device
-    clock decoded at that series' offset."""
+    clock decoded at that series' offset. The catalog side is broadcast
+    within the row bound, so uploads of a busy logger are not shuffled."""
     s = series.select("series_id", "table_name", clocks.round_offset(F.col("utc_offset_hours")).alias("h"))
-    return wide.join(s, "table_name").select(
+    return wide.join(bounded_broadcast(s), "table_name").select(
         "series_id",
         "table_name",
         "logger_time",
