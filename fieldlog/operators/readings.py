@@ -202,3 +202,50 @@ def stack_series(frames: list[DataFrame]) -> DataFrame:
     for df in frames[1:]:
         stacked = stacked.unionByName(df, allowMissingColumns=True)
     return stacked
+
+
+def match_wide_readings(
+    wide: DataFrame,
+    windows: DataFrame,
+    sensors: list[str],
+    kind: UploadKind = LOGGER,
+    window_rows: int | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """The same matches as unpivoting and then :func:`assign_readings_to_series`,
+    without materializing one row per sensor.
+
+    Wide uploads are matched to the series of their table whose window holds
+    the arrival (a broadcast hash join on the table name), and each match
+    picks its series' sensor value. Only (reading, series) pairs that match
+    are produced, instead of one row per sensor column first. Series whose
+    column is not one of ``sensors`` match nothing, as with the unpivot.
+    """
+    w = windows.where(F.col("column_name").isin(*sensors)).select(
+        "series_id",
+        F.col("table_name").alias("w_table"),
+        F.col("column_name").alias("w_column"),
+        F.col("utc_offset_hours").alias("h"),
+        "query_start",
+        "query_end",
+    )
+    w = bounded_broadcast(w, max_broadcast_rows, window_rows)
+    r = wide.withColumn("arrival", kind.arrival())
+    cond = (r["table_name"] == w["w_table"]) & (r["arrival"] >= w["query_start"]) & (r["arrival"] <= w["query_end"])
+    pick = None
+    for name in sensors:
+        hit = F.col("w_column") == F.lit(name)
+        pick = F.when(hit, F.col(name)) if pick is None else pick.when(hit, F.col(name))
+    joined = r.join(w, cond, "inner")
+    return joined.select(
+        "series_id",
+        "table_name",
+        F.col("w_column").alias("column_name"),
+        kind.device_column,
+        "server_time",
+        "arrival",
+        pick.cast("double").alias("value"),
+        "h",
+        "query_start",
+        "query_end",
+    )

@@ -5,10 +5,12 @@ Plan shape (one lazy plan):
 1. The catalog side (series, sites) is reduced to one window row per selected
    series. It is small, so it is counted and broadcast when within bounds.
 2. Uploads are filtered on arrival with literal bounds (pushed to the parquet
-   scan), unpivoted to the sensors the catalog names, matched to windows by a
-   broadcast hash join with a range condition, corrected and trimmed; all of
-   this is one narrow stage.
-3. Repeats are removed with one shuffle on the full reading key.
+   scan, which reads only the sensor columns the catalog names), matched to
+   the windows of their table by a broadcast hash join with a range
+   condition, given their series' sensor value, corrected and trimmed; all of
+   this is one narrow stage, and no row is made per unused sensor.
+3. Repeats are removed with one shuffle on the full reading key; the result
+   is written once under the shared checkpoint folder.
 4. Per-series counts are a partial aggregation; they are joined back by
    broadcast to drop series without values.
 """
@@ -146,12 +148,8 @@ def match_and_correct(
         & (F.col("server_time") <= hi)
     )
     base = fan_out(base, ["server_time", device_col])
-    if sensors:
-        long = readings.unpivot_readings(base, sensors, device_col)
-    else:
-        empty = base.where(F.lit(False))
-        long = empty.select("table_name", device_col, "server_time", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("double").alias("value"))
-    joined = readings.assign_readings_to_series(long, windows, kind, n_windows, max_broadcast_rows)
+    # With no known sensor in the catalog the window filter leaves nothing.
+    joined = readings.match_wide_readings(base, windows, sensors or list(kind.sensors), kind, n_windows, max_broadcast_rows)
     matched = joined.select("series_id", "table_name", "column_name", device_col, "server_time", "arrival", "value").distinct()
     corrected = readings.correct_clock_drift(joined.withColumn("device_ts", kind.device(F.col("h"))))
     # Correction and trim are per row, so they run before the one shuffle;
