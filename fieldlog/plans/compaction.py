@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlog.operators import metadata as md
-from fieldlog.session import scratch_path
+from fieldlog.session import write_scratch
 from fieldlog.sources.snapshots import write_snapshot
 from fieldlog.sources.tables import read_table
 
@@ -45,10 +45,7 @@ def compact_metadata(
     clean = md.cleanable(expanded, archive_series)
     classified = md.classify(md.dedupe_metadata(clean))
     if materialize:
-        spark = classified.sparkSession
-        path = scratch_path(spark, "classified-annotations")
-        classified.write.parquet(path)
-        classified = spark.read.parquet(path)
+        classified = write_scratch(classified, "classified-annotations")
     updates = md.metadata_range_updates(classified)
     rewrites = md.rewrite_metadata_range(updates, classified)
     delete_set = md.metadata_delete_set(classified)

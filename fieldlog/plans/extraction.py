@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fieldlog.functions import clocks
 from fieldlog.operators import catalog, readings
 from fieldlog.operators.readings import LOGGER, WEATHER, UploadKind
-from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, scratch_path
+from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, write_scratch
 from fieldlog.sources.tables import read_table
 
 # Request used when a caller names none: October 2024 through February 2025 at UTC-5.
@@ -110,6 +110,9 @@ def extract_observations(
     once.
     """
     windows = catalog.series_windows(series, sites, start, end, required, table, column)
+    if materialize:
+        # The windows feed the match, the counts and the output columns.
+        windows = write_scratch(windows, "series-windows")
     sensors, n_windows = sensor_plan(windows, kind)
     matched, trimmed = match_and_correct(uploads, windows, sensors, n_windows, start, end, kind, max_broadcast_rows)
     if materialize:
@@ -117,10 +120,7 @@ def extract_observations(
         # Writing them once as a table in the shared checkpoint folder keeps
         # the scan and the repeat-removal shuffle from running twice and cuts
         # lineage, so a lost executor does not redo the extraction.
-        spark = trimmed.sparkSession
-        path = scratch_path(spark, "corrected-readings")
-        trimmed.write.parquet(path)
-        trimmed = spark.read.parquet(path)
+        trimmed = write_scratch(trimmed, "corrected-readings")
     series_counts, kept = finish_observations(windows, trimmed, n_windows, max_broadcast_rows)
     return Extraction(windows=windows, matched=matched, trimmed=trimmed, series=series_counts, observations=kept)
 
@@ -234,10 +234,7 @@ def order_observations(observations: DataFrame, layout: str = "archive", checkpo
         .withColumn("_row", F.monotonically_increasing_id())
     )
     if checkpoint:
-        spark = tagged.sparkSession
-        path = scratch_path(spark, "ordered-observations")
-        tagged.write.parquet(path)
-        tagged = spark.read.parquet(path)
+        tagged = write_scratch(tagged, "ordered-observations")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

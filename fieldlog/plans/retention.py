@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlog.operators import retention
-from fieldlog.session import scratch_path
+from fieldlog.session import write_scratch
 from fieldlog.sources.snapshots import write_snapshot
 from fieldlog.sources.tables import read_table
 
@@ -35,10 +35,7 @@ def run_and_write(log: DataFrame, series: DataFrame, out_root: str, now: dt.date
     snapshots. The tagged log is written once under the shared checkpoint
     folder so both writes read the same tags."""
     run = apply_retention(log, series, now)
-    spark = log.sparkSession
-    tagged_path = scratch_path(spark, "tagged-events")
-    run.tagged.write.parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
+    tagged = write_scratch(run.tagged, "tagged-events")
     retained = tagged.where(F.col("rule").isNull()).select(*log.columns)
     log_path = write_snapshot(retained, out_root, "event_log", partition_by=None)
     summary_path = write_snapshot(retention.retention_summary(tagged).coalesce(1), out_root, "retention_summary")

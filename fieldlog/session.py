@@ -82,3 +82,16 @@ def fan_out(df: DataFrame, columns: list[str] | None = None, min_partitions: int
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *columns) if columns else df.repartition(target)
+
+
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and
+    return a frame reading it.
+
+    Used where several parts of one job read the same intermediate result:
+    it is computed once, later reads skip its lineage, and a lost executor
+    re-reads files instead of recomputing the plan."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
