@@ -9,10 +9,11 @@ over the new rows in natural-key order, so reruns assign the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog import schemas
+from fieldlog.session import number_in_order
 
 # Destination-id column of the id map -> (logger sensor column, variable id).
 VARIABLE_MAP = (
@@ -136,9 +137,9 @@ def upsert_sites(sites: DataFrame, reconciled: DataFrame) -> DataFrame:
     )
     base = sites.agg(F.coalesce(F.max("site_id"), F.lit(0).cast("long")).alias("_max"))
     new = chosen.join(sites.select(F.col("site_code").alias("_stored")), chosen["_code"] == F.col("_stored"), "left_anti")
-    rank = F.row_number().over(Window.orderBy("_code"))
-    inserted = _with_scalar(new, base).select(
-        (F.col("_max") + rank).cast("long").alias("site_id"),
+    numbered = number_in_order(_with_scalar(new, base), ["_code"], "_rank", "inserted-sites")
+    inserted = numbered.select(
+        (F.col("_max") + F.col("_rank")).cast("long").alias("site_id"),
         F.col("_code").alias("site_code"),
         F.col("_name").alias("site_name"),
         F.col("_lat").alias("latitude"),
@@ -275,9 +276,9 @@ def upsert_series(series: DataFrame, matched: DataFrame) -> DataFrame:
     key = ["logger_id", "column_name", "site_id", "variable_id", "archive_series_id"]
     new = placed.where(F.col("series_id").isNull()).select(*key).distinct()
     base = series.agg(F.coalesce(F.max("series_id"), F.lit(0).cast("long")).alias("_max"))
-    rank = F.row_number().over(Window.orderBy(*key))
-    inserted = _with_scalar(new, base).select(
-        (F.col("_max") + rank).cast("long").alias("series_id"),
+    numbered = number_in_order(_with_scalar(new, base), key, "_rank", "inserted-series")
+    inserted = numbered.select(
+        (F.col("_max") + F.col("_rank")).cast("long").alias("series_id"),
         F.col("site_id"),
         F.col("variable_id").cast("int").alias("variable_id"),
         F.col("logger_id").alias("table_name"),

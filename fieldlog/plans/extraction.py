@@ -20,13 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlog.functions import clocks
 from fieldlog.operators import catalog, readings
 from fieldlog.operators.readings import LOGGER, WEATHER, UploadKind
-from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, write_scratch
+from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, number_in_order, write_scratch
 from fieldlog.sources.tables import read_table
 
 # Request used when a caller names none: October 2024 through February 2025 at UTC-5.
@@ -209,17 +209,14 @@ def extract_weather_observations(uploads: DataFrame, series: DataFrame, sites: D
     return extract_observations(uploads, series, sites, kind=WEATHER, **kwargs)
 
 
-def order_observations(observations: DataFrame, layout: str = "archive", checkpoint: bool = True) -> DataFrame:
+def order_observations(observations: DataFrame, layout: str = "archive") -> DataFrame:
     """Number observations 1..n in a delivery order, so order survives as data.
 
     Orders, ascending with nulls last: ``extract`` by table, column and time;
     ``archive`` by table, deployment start, column and time; ``portal`` by
     table, token, feature and time. Ties fall to series, value and offset.
 
-    The rows are range-partitioned and sorted in parallel; each row's number
-    is its position in its partition plus the sizes of earlier partitions
-    (one small aggregate). The sorted, tagged rows are written once under the
-    shared checkpoint folder so both passes see the same numbering.
+    Numbering runs in parallel (:func:`fieldlog.session.number_in_order`).
     """
     layouts = {
         "extract": ["table_name", "column_name", "ts"],
@@ -227,21 +224,7 @@ def order_observations(observations: DataFrame, layout: str = "archive", checkpo
         "portal": ["table_name", "portal_token", "feature_guid", "ts"],
     }
     keys = layouts[layout] + ["series_id", "value", "server_offset_s"]
-    order = [F.col(k).asc_nulls_last() for k in keys]
-    tagged = (
-        observations.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    if checkpoint:
-        tagged = write_scratch(tagged, "ordered-observations")
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn("seq", F.col("_offset") + (F.col("_row") - F.col("_first")) + F.lit(1)).drop(
-        "_part", "_row", "_first", "_offset"
-    )
+    return number_in_order(observations, [F.col(k).asc_nulls_last() for k in keys], "seq", "ordered-observations")
 
 
 # Runs over a folder of tables. Each takes (spark, tables_dir) and returns the

@@ -95,3 +95,24 @@ def write_scratch(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def number_in_order(df: DataFrame, order: list, name: str, scratch: str = "numbered-rows") -> DataFrame:
+    """Add ``name``, numbering rows 1..n in the order given by ``order``.
+
+    The rows are range-partitioned and sorted in parallel; each row's number
+    is its position in its partition plus the sizes of earlier partitions
+    (one small aggregate with a row per partition, broadcast back). The
+    sorted, tagged rows are written once under the shared checkpoint folder,
+    so the sizes and the numbering read the same partitions."""
+    from pyspark.sql import Window
+
+    tagged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    tagged = write_scratch(tagged, scratch)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_offset") + (F.col("_row") - F.col("_first")) + F.lit(1)).drop(
+        "_part", "_row", "_first", "_offset"
+    )
