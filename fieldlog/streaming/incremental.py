@@ -60,12 +60,15 @@ class IncrementalExtraction:
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
         """Rows of the batch not yet in the store. Only the store's partitions
-        for the batch's arrival dates are read (the dates are a small list)."""
+        for the batch's arrival dates are read (the dates are a small list).
+        The dates come from the raw batch's arrival column, a superset of the
+        kept rows' dates, so the batch is matched and corrected only once."""
         rows = self.batch_rows(batch)
         stored = self.read_store(batch.sparkSession)
         if stored is None:
             return rows
-        dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
+        arrival_dates = batch.where(F.col("server_time").isNotNull()).select(F.to_date("server_time").alias("d")).distinct()
+        dates = [r[0] for r in arrival_dates.collect()]
         if not dates:
             return rows
         seen = stored.where(F.col("arrival_date").isin(dates)).select(*READING_KEY)
