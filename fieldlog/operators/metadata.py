@@ -71,7 +71,7 @@ def with_series_flag(expanded: DataFrame, archive_series: DataFrame) -> DataFram
 
 def metadata_with_series(meta: DataFrame, described: DataFrame) -> DataFrame:
     """Each annotation with its series' text id; unknown series are orphans."""
-    d = described.select(F.col("archive_series_id").alias("_sid"), "text_id")
+    d = bounded_broadcast(described.select(F.col("archive_series_id").alias("_sid"), "text_id"))
     joined = meta.join(d, meta["archive_series_id"] == d["_sid"], "left")
     return joined.select("meta_id", "archive_series_id", "type_name", "text_id", F.col("_sid").isNull().alias("orphan"))
 
