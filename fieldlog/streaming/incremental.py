@@ -2,11 +2,13 @@
 
 Uploads are read as a file stream with the declared schema. Each micro-batch
 is matched to the (static) series windows, corrected and trimmed exactly like
-the batch job, then appended to an observation store partitioned by arrival
-date. Repeats are removed across micro-batches by an anti-join against the
-store, restricted to the arrival dates the batch touches, so there is no
+the batch job, then appended to an observation store partitioned by the UTC
+date of the corrected time. Repeats of a reading always share its corrected
+time, so repeats are removed across micro-batches by an anti-join against
+the store restricted to the observation dates the batch touches. There is no
 lateness bound: a row arriving days late is still deduplicated and kept, and
-no separate backfill is needed. Progress lives in the stream checkpoint; a
+no separate backfill is needed. Each batch reads only the store partitions of
+its own dates, so its cost follows the batch, not the stored history. Progress lives in the stream checkpoint; a
 replayed batch finds its own rows already stored and adds nothing.
 
 The final observation set (per-series value counts, empty series dropped) is
@@ -19,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +30,15 @@ from pyspark.sql.utils import AnalysisException
 from fieldlog import schemas
 from fieldlog.operators import catalog, payloads
 from fieldlog.plans import extraction
-from fieldlog.session import DEFAULT_BROADCAST_ROWS
+from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 READING_KEY = ["series_id", "logger_time", "server_time", "value"]
-STORED_COLUMNS = READING_KEY + ["ts", "server_offset_s", "time_correction_s", "arrival_date"]
+STORED_COLUMNS = READING_KEY + ["ts", "server_offset_s", "time_correction_s", "obs_date"]
+
+
+def observation_date(ts):
+    """UTC calendar date of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
 @dataclass
@@ -56,32 +64,35 @@ class IncrementalExtraction:
         _, trimmed = extraction.match_and_correct(
             batch, self.windows, self.sensors, self.n_windows, self.start, self.end, max_broadcast_rows=self.max_broadcast_rows
         )
-        return trimmed.withColumn("arrival_date", F.to_date("server_time")).select(*STORED_COLUMNS)
+        return trimmed.withColumn("obs_date", observation_date(F.col("ts"))).select(*STORED_COLUMNS)
 
-    def new_rows(self, batch: DataFrame) -> DataFrame:
+    def new_rows(self, rows: DataFrame, dates: list) -> DataFrame:
         """Rows of the batch not yet in the store. Only the store's partitions
-        for the batch's arrival dates are read (the dates are a small list).
-        The dates come from the raw batch's arrival column, a superset of the
-        kept rows' dates, so the batch is matched and corrected only once."""
-        rows = self.batch_rows(batch)
-        stored = self.read_store(batch.sparkSession)
-        if stored is None:
+        for the batch's observation dates (a small list) are read."""
+        stored = self.read_store(rows.sparkSession)
+        if stored is None or not dates:
             return rows
-        arrival_dates = batch.where(F.col("server_time").isNotNull()).select(F.to_date("server_time").alias("d")).distinct()
-        dates = [r[0] for r in arrival_dates.collect()]
-        if not dates:
-            return rows
-        seen = stored.where(F.col("arrival_date").isin(dates)).select(*READING_KEY)
+        seen = stored.where(F.col("obs_date").isin(dates)).select(*READING_KEY)
         return rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in READING_KEY], "left_anti")
 
-    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.new_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # Range-partitioning on (date, series) gives each task a contiguous
-        # slice, so a batch spanning many days writes about one file per day
-        # instead of one per task and day; a busy day still spans tasks.
-        tasks = batch.sparkSession.sparkContext.defaultParallelism
-        fresh = fresh.repartitionByRange(tasks, "arrival_date", "series_id")
-        fresh.write.mode("append").partitionBy("arrival_date").parquet(self.store_path)
+    def append_batch(self, batch: DataFrame, batch_id: int) -> list:
+        """Store the batch's new rows; return the observation dates the batch
+        touches. The batch's corrected rows are persisted for the two passes
+        (dates, then the anti-join and write); a lost executor recomputes its
+        part from the batch's files."""
+        rows = self.batch_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = [r[0] for r in rows.select("obs_date").distinct().collect()]
+            fresh = self.new_rows(rows, dates).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            # Range-partitioning on (date, series) gives each task a contiguous
+            # slice, so a batch spanning many days writes about one file per day
+            # instead of one per task and day; a busy day still spans tasks.
+            tasks = batch.sparkSession.sparkContext.defaultParallelism
+            fresh = fresh.repartitionByRange(tasks, "obs_date", "series_id")
+            fresh.write.mode("append").partitionBy("obs_date").parquet(self.store_path)
+        finally:
+            rows.unpersist()
+        return dates
 
     def observations(self, spark: SparkSession) -> DataFrame:
         """Current observations: stored rows of series with values, with
@@ -104,7 +115,7 @@ def extraction_store_schema() -> T.StructType:
             T.StructField("ts", T.TimestampType()),
             T.StructField("server_offset_s", T.LongType()),
             T.StructField("time_correction_s", T.LongType()),
-            T.StructField("arrival_date", T.DateType()),
+            T.StructField("obs_date", T.DateType()),
             T.StructField("batch_id", T.LongType()),
         ]
     )
@@ -171,10 +182,20 @@ class IncrementalDocuments:
     a series that got its first non-null value in this batch (until then the
     series is left out of documents, as the batch job drops series without
     values). Documents are appended as versions; the latest version per key
-    is current, and a version without a document removes the key."""
+    is current, and a version without a document removes the key.
+
+    Which batch first gave each series a value is kept in a small table (one
+    row per series), so a batch never aggregates the whole store. Documents
+    are rebuilt from the store partitions of the touched instants' dates;
+    only a series' first value makes the batch read that series' rows on
+    every date, once in the series' life."""
 
     rows: IncrementalExtraction
     documents_path: str
+    first_values_path: str | None = None
+
+    def _first_values_path(self) -> str:
+        return self.first_values_path or f"{self.documents_path.rstrip('/')}-first-values"
 
     def read_documents(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -182,34 +203,53 @@ class IncrementalDocuments:
         except AnalysisException:
             return None
 
+    def read_first_values(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.parquet(self._first_values_path())
+        except AnalysisException:
+            return spark.createDataFrame([], "series_id long, first_batch long")
+
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = self.rows.read_store(spark)
-        self.rows.append_batch(batch, batch_id)
+        dates = self.rows.append_batch(batch, batch_id)
         stored = self.rows.read_store(spark)
+        if stored is None or not dates:
+            return
         # Rows of this batch as written: a replayed batch finds them as well.
-        fresh = stored.where(F.col("batch_id") == batch_id)
-        with_info = stored.join(F.broadcast(self.rows.windows.select(*extraction.SERIES_INFO_COLUMNS)), "series_id")
-
-        counts_after = stored.groupBy("series_id").agg(F.count("value").alias("n_after"))
-        if before is not None:
-            counts_before = before.groupBy("series_id").agg(F.count("value").alias("n_before"))
-            counts = counts_after.join(counts_before, "series_id", "left")
-        else:
-            counts = counts_after.withColumn("n_before", F.lit(0).cast("long"))
-        awakened = counts.where((F.col("n_after") > 0) & (F.coalesce(F.col("n_before"), F.lit(0)) == 0)).select("series_id")
-
-        fresh_keys = fresh.join(F.broadcast(self.rows.windows.select("series_id", "portal_token", "feature_guid")), "series_id").select(*DOC_KEY)
-        woken_keys = with_info.join(awakened, "series_id", "left_semi").select(*DOC_KEY)
-        touched = fresh_keys.unionByName(woken_keys).distinct()
-
-        nonempty = counts.where(F.col("n_after") > 0).select("series_id", F.col("n_after").alias("n_values"))
-        rows = with_info.join(touched, DOC_KEY, "left_semi").join(nonempty, "series_id")
-        docs = payloads.site_json_payloads(rows)
-        versions = touched.join(docs, DOC_KEY, "left").select(
-            *DOC_KEY, "n_values", "document", F.lit(batch_id).cast("long").alias("batch_id")
+        fresh = stored.where(F.col("obs_date").isin(dates) & (F.col("batch_id") == batch_id))
+
+        # A replayed batch finds its series already recorded with this batch.
+        known = self.read_first_values(spark)
+        first = (
+            fresh.where(F.col("value").isNotNull()).select("series_id").distinct()
+            .join(known, "series_id", "left_anti")
+            .withColumn("first_batch", F.lit(batch_id).cast("long"))
         )
-        versions.write.mode("append").parquet(self.documents_path)
+        first.write.mode("append").parquet(self._first_values_path())
+        valued = bounded_broadcast(self.read_first_values(spark), self.rows.max_broadcast_rows)
+        awakened = valued.where(F.col("first_batch") == batch_id).select("series_id")
+
+        info = bounded_broadcast(self.rows.windows.select(*extraction.SERIES_INFO_COLUMNS), self.rows.max_broadcast_rows, self.rows.n_windows)
+        touched = fresh.join(info, "series_id").select(*DOC_KEY)
+        if awakened.limit(1).count() > 0:
+            woken = stored.join(awakened, "series_id", "left_semi").join(info, "series_id").select(*DOC_KEY)
+            touched = touched.unionByName(woken)
+        touched = touched.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched_dates = [r[0] for r in touched.select(observation_date(F.col("ts")).alias("d")).distinct().collect()]
+            rows = (
+                stored.where(F.col("obs_date").isin(touched_dates))
+                .join(valued.select("series_id"), "series_id", "left_semi")
+                .join(info, "series_id")
+                .join(touched, DOC_KEY, "left_semi")
+            )
+            docs = payloads.site_json_payloads(rows)
+            versions = touched.join(docs, DOC_KEY, "left").select(
+                *DOC_KEY, "n_values", "document", F.lit(batch_id).cast("long").alias("batch_id")
+            )
+            versions.write.mode("append").parquet(self.documents_path)
+        finally:
+            touched.unpersist()
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Current documents: the latest version per key, removed keys dropped."""

@@ -78,3 +78,17 @@ def test_document_stream_equals_batch_documents(spark, small_dir):
     got = {(r[0], r[1], r[2]): (r[3], __import__("json").loads(r[4])) for r in job.documents(spark).collect()}
     want = {(r[0], r[1], r[2]): (r[3], __import__("json").loads(r[4])) for r in portal.run_site_json_payloads(spark, small_dir).collect()}
     assert got == want
+
+
+def test_replayed_document_batch_changes_nothing(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="fieldlog-docs-replay-")
+    series, sites = read_table(spark, small_dir, "series"), read_table(spark, small_dir, "sites")
+    rows = inc.plan_incremental(series, sites, f"{work}/store", required="series_guid")
+    job = inc.IncrementalDocuments(rows=rows, documents_path=f"{work}/docs")
+    uploads = read_table(spark, small_dir, "logger_rows")
+    job.append_batch(uploads, 0)
+    first = sorted(job.documents(spark).collect())
+    job.append_batch(uploads, 0)
+    assert sorted(job.documents(spark).collect()) == first
+    want = sorted(portal.run_site_json_payloads(spark, small_dir).collect())
+    assert [tuple(r) for r in first] == [tuple(r) for r in want]
