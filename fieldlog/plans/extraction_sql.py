@@ -82,6 +82,10 @@ SELECT series_id, site_id, site_code, table_name, column_name, archive_series_id
        server_offset_s, time_correction_s, n_values
 FROM counted WHERE n_values > 0"""
 
+DROP_EMPTY_SERIES = _with(_SERIES_CLOCK, _WINDOWS, _READINGS) + """
+SELECT series_id, ts, value, server_offset_s, time_correction_s, n_values
+FROM counted WHERE n_values > 0"""
+
 SERIES_ROW_COUNTS = _with(_SERIES_CLOCK, _WINDOWS, _READINGS) + """
 SELECT series_id, any_value(site_id) AS site_id, any_value(table_name) AS table_name, any_value(column_name) AS column_name,
        any_value(archive_series_id) AS archive_series_id, count(*) AS n_rows, count(value) AS n_values

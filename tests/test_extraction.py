@@ -11,6 +11,7 @@ CASES = [
     (extraction.run_series_windows, extraction_sql.SERIES_WINDOWS),
     (extraction.run_extract_observations, extraction_sql.EXTRACT_OBSERVATIONS),
     (extraction.run_series_row_counts, extraction_sql.SERIES_ROW_COUNTS),
+    (extraction.run_drop_empty_series, extraction_sql.DROP_EMPTY_SERIES),
     (extraction.run_trim_to_window, extraction_sql.TRIM_TO_WINDOW),
     (extraction.run_assign_readings_to_series, extraction_sql.ASSIGN_READINGS_TO_SERIES),
     (extraction.run_distinct_readings, extraction_sql.DISTINCT_READINGS),
