@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fieldlog.functions.xml_attrs import root_attributes
 from fieldlog.operators import metadata as md
-from fieldlog.plans import compaction
+from fieldlog.plans import compaction, compaction_sql
 from fieldlog.sources.tables import read_table
+from tests.compare import assert_same
 
 META_SCHEMA = (
     "meta_id string, archive_series_id long, type_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
@@ -166,3 +167,9 @@ def test_second_run_changes_nothing(spark, request, which):
     second = compaction.compact_metadata(cleaned, *catalog)
     assert second.delete_set.count() == 0
     assert second.updates.count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_describe_archive_series_matches_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(compaction.run_describe_archive_series(spark, tables), compaction_sql.DESCRIBE_ARCHIVE_SERIES, tables)
