@@ -66,7 +66,7 @@ def test_pacific_reading_of_transition_hours():
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_weather_extraction_matches_reference(spark, request, which):
+def test_weather_extraction_matches_reference_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
