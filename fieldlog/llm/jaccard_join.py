@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.llm.components import components
@@ -34,8 +34,9 @@ SIMILARITY_PERCENT = 80
 # order, so its bound changes the speed, never the result.
 COMMON_DOCUMENTS = 30
 COMMON_SHINGLES = 200_000
-# Words of a class's bit map: each differing bit of two maps proves one
-# differing shingle, so many pairs are ruled out without their sets.
+# Least length of a class's bit map, which doubles until it has a bit for each
+# shingle. Each differing bit of two maps proves one differing shingle, so many
+# pairs are ruled out without their sets.
 BITMAP_LONGS = 8
 FRAGMENT_BITS = 3
 
@@ -81,9 +82,11 @@ def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent:
                 np.cumsum(runs, out=sums[0, 1:])
                 np.cumsum(mix(runs), out=sums[1, 1:])
                 keys = sums[:, bounds[1:]] - sums[:, bounds[:-1]]
-                bits = np.zeros((len(sizes), BITMAP_LONGS * 64), dtype=bool)
-                bits[docs_of, (runs % np.uint64(BITMAP_LONGS * 64)).astype(np.int64)] = True
-                bits = np.packbits(bits, axis=1).view(np.int64)
+                longs = BITMAP_LONGS << np.ceil(np.log2(np.maximum(sizes / (BITMAP_LONGS * 64), 1))).astype(np.int64)
+                maps = np.concatenate([[0], np.cumsum(longs)])
+                bits = np.zeros(maps[-1] * 64, dtype=bool)
+                bits[maps[docs_of] * 64 + (runs % (longs[docs_of] * 64).astype(np.uint64)).astype(np.int64)] = True
+                bits = np.packbits(bits).view(np.int64)
                 late = np.zeros(len(runs), dtype=bool)
                 if len(last) and len(runs):
                     late = last[np.minimum(np.searchsorted(last, runs), len(last) - 1)] == runs
@@ -98,7 +101,7 @@ def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent:
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
                         lists(first, np.concatenate([[0], np.cumsum(need)])),
-                        lists(bits.reshape(-1), np.arange(len(sizes) + 1) * BITMAP_LONGS),
+                        lists(bits, maps),
                     ],
                     ["doc_id", "n_shingles", "key_a", "key_b", "prefix", "bits"],
                 )
@@ -108,19 +111,39 @@ def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent:
 
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs that sizes and bit maps do not rule out, with ``need``,
-    the common shingles that the pair must have."""
+    the common shingles that the pair must have, and ``differing`` bits."""
     maps = classes.select("node", "n", "bits")
     x = maps.toDF("x", "n_x", "bits_x")
     y = maps.toDF("y", "n_y", "bits_y")
-    both = pairs.distinct().join(x, "x").join(y, "y")
+    both = pairs.join(x, "x").join(y, "y")
     both = both.where(F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * percent)
     need = F.ceil((F.col("n_x") + F.col("n_y")) * percent / F.lit(100 + percent))
-    differing = sum((F.bit_count(F.col("bits_x")[k].bitwiseXOR(F.col("bits_y")[k])) for k in range(BITMAP_LONGS)), F.lit(0))
-    both = both.withColumn("need", need).withColumn("differing", differing)
+    # Of two maps the longer one is folded to the length of the other.
+    length = F.least(F.size("bits_x"), F.size("bits_y"))
+
+    def folded(bits: str, k: Column) -> Column:
+        more = F.when(F.size(bits) > length, F.try_element_at(F.col(bits), (k + length + 1).cast("int"))).otherwise(F.lit(0))
+        return F.element_at(F.col(bits), (k + 1).cast("int")).bitwiseOR(more)
+
+    steps = F.sequence(F.lit(0), length - 1)
+    differing = F.aggregate(steps, F.lit(0), lambda n, k: n + F.bit_count(folded("bits_x", k).bitwiseXOR(folded("bits_y", k))))
+    both = both.withColumn("need", need).withColumn("differing", differing).drop("bits_x", "bits_y")
     return both.where(F.col("differing") <= F.col("n_x") + F.col("n_y") - 2 * F.col("need"))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
+def _few_partners(pairs: DataFrame) -> DataFrame:
+    """Of pairs that meet in large groups only, keep each class's smallest,
+    largest and closest partner. The others are met later if still apart."""
+    pairs = write_scratch(pairs.select("x", "y", "need", "differing", "n_nodes"), "possible-pairs")
+    large = pairs.where("n_nodes > 3")
+    both = large.select("x", "y", "differing").union(large.select("y", "x", "differing"))
+    best = both.groupBy("x").agg(F.min("y").alias("a"), F.max("y").alias("b"), F.min(F.struct("differing", "y")).alias("c"))
+    best = best.select(F.col("x").alias("node"), F.explode(F.array("a", "b", "c.y")).alias("other"))
+    best = best.select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")).distinct()
+    return pairs.where("n_nodes <= 3").drop("differing", "n_nodes").union(large.drop("differing", "n_nodes").join(best, ["x", "y"]).select("x", "y", "need"))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs whose common shingles, counted fragment by fragment and summed,
     reach ``need``."""
     pairs = write_scratch(pairs.select("x", "y", "need"), "shingle-pairs")
@@ -177,12 +200,14 @@ def similar_documents(
     classes = filled.groupBy("key_a", "key_b").agg(
         F.min("doc_id").alias("node"),
         F.count(F.lit(1)).alias("n_copies"),
-        F.min_by(F.struct(F.col("n_shingles").alias("n"), "prefix", "bits"), "doc_id").alias("set"),
+        F.min_by(F.struct(F.col("n_shingles").alias("n"), "bits"), "doc_id").alias("set"),
     )
     classes = write_scratch(classes.select("key_a", "key_b", "node", "n_copies", "set.*"), "shingle-classes")
 
-    rows = classes.select("node", F.explode("prefix").alias("shingle"))
-    mask = F.xxhash64("shingle").bitwiseAND(F.lit((1 << 62) - 1))
+    first = filled.select("doc_id", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
+    rows = first.where("doc_id = node").select("node", F.explode("prefix").alias("shingle"))
+    # Two hubs of each shingle, which differ from one shingle of a group to the next.
+    mask = F.xxhash64("shingle").bitwiseAND(F.lit((1 << 20) - 1))
     hidden = F.col("node").bitwiseXOR(mask)
     shared = rows.groupBy("shingle").agg(
         F.min(hidden).alias("low"), F.max(hidden).alias("high"), F.count(F.lit(1)).alias("n_nodes")
@@ -192,10 +217,9 @@ def similar_documents(
         "node", "shingle", "n_nodes", F.col("low").bitwiseXOR(mask).alias("low"), F.col("high").bitwiseXOR(mask).alias("high")
     )
     met = write_scratch(met, "shared-shingles")
-    hubs = met.select("node", F.explode(F.array("low", "high")).alias("hub")).where("node <> hub")
-    hubs = hubs.select(F.least("node", "hub").alias("x"), F.greatest("node", "hub").alias("y"))
-    possible = _possible(hubs, classes, percent)
-    links = components(_linked(possible, docs, classes, shingle_words))
+    hubs = met.select("node", "n_nodes", F.explode(F.array("low", "high")).alias("hub")).where("node <> hub")
+    hubs = hubs.groupBy(F.least("node", "hub").alias("x"), F.greatest("node", "hub").alias("y")).agg(F.min("n_nodes").alias("n_nodes"))
+    links = components(_linked(_few_partners(_possible(hubs, classes, percent)), docs, shingle_words))
 
     # Two hubs of a shingle meet all others, so up to three classes have met in full.
     apart = met.where("n_nodes > 3").select("node", "shingle")
@@ -206,7 +230,7 @@ def similar_documents(
     outside = outside.select("shingle", F.col("node").alias("one"), F.col("component").alias("component_one"))
     rest = outside.join(apart, "shingle").where("component <> component_one")
     rest = rest.select(F.least("node", "one").alias("x"), F.greatest("node", "one").alias("y"))
-    more = _linked(_possible(rest, classes, percent), docs, classes, shingle_words)
+    more = _linked(_possible(rest.distinct(), classes, percent), docs, shingle_words)
     old = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = components(old.union(more)).withColumnRenamed("node", "of")
 
