@@ -1,7 +1,7 @@
 """Removal of passages that earlier documents already hold.
 
 Two counting jobs confirm which runs of words recur. Every window of 13 words
-has an anchor, the 5-word run in it with the smallest hash, so equal windows
+has an anchor, the 8-word run in it with the smallest hash, so equal windows
 have equal anchors and a document has far fewer anchors than windows. Anchors
 of one document alone rule out their windows; the remaining windows are
 counted themselves, which gives the first document of each.
@@ -29,7 +29,9 @@ from fieldlog.session import write_scratch
 from fieldlog.sources.tables import read_table
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8
+# Bits of an anchor that are counted; the filter needs no more.
+ANCHOR_BITS = 40
 # Size of the filter of recurring anchors sent to every task: 16 bits for each
 # anchor, 32 MB at most. A fuller filter lets more windows be counted, no fewer.
 FILTER_BITS_PER_ANCHOR = 16
@@ -67,13 +69,13 @@ def _recurring_filter(docs: DataFrame, window: int, anchor: int) -> np.ndarray:
                 _, anchors, _, rows = _anchored(split_words(part.column("text")), window, anchor)
                 new = np.ones(len(anchors), dtype=bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), _ids(part, rows[new])], ["anchor", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array((anchors[new] >> np.uint64(64 - ANCHOR_BITS)).view(np.int64)), _ids(part, rows[new])], ["anchor", "doc_id"])
 
     counts = docs.mapInArrow(emit, "anchor long, doc_id long").groupBy("anchor")
     counts = counts.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
     recurring = write_scratch(counts.select("anchor"), "recurring-anchors")
     log2 = min(FILTER_LOG2_LIMIT, max(10, int(recurring.count() * FILTER_BITS_PER_ANCHOR).bit_length()))
-    place = F.shiftrightunsigned("anchor", 64 - log2)
+    place = F.shiftright("anchor", ANCHOR_BITS - log2)
     cells = recurring.select(F.shiftright(place, 6).alias("cell"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
     cells = cells.select("cell", F.expr("shiftleft(1L, bit)").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits"))
     rows = cells.toPandas()
