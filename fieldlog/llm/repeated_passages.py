@@ -1,7 +1,7 @@
 """Removal of passages that earlier documents already hold.
 
 Two counting jobs confirm which runs of words recur. Every window of 13 words
-has an anchor, the 8-word run in it with the smallest hash, so equal windows
+has an anchor, the 5-word run in it with the smallest hash, so equal windows
 have equal anchors and a document has far fewer anchors than windows. Anchors
 of one document alone rule out their windows; the remaining windows are
 counted themselves, which gives the first document of each.
@@ -21,7 +21,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlog.llm.words import slices, split_words, windows
@@ -29,7 +29,7 @@ from fieldlog.session import write_scratch
 from fieldlog.sources.tables import read_table
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 5
 # Bits of an anchor that are counted; the filter needs no more.
 ANCHOR_BITS = 40
 # Size of the filter of recurring anchors sent to every task: 16 bits for each
@@ -107,10 +107,10 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                     ["hash", "doc_id", "first_word"],
                 )
 
-    found = write_scratch(docs.mapInArrow(emit, "hash long, doc_id long, first_word int"), "candidate-windows")
-    first = found.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    first = first.where("first_doc <> last_doc").select("hash", "first_doc")
-    return found.join(first, "hash").where("first_doc < doc_id").select("doc_id", "first_word")
+    # One shuffle finds the first document of each window and marks the others.
+    found = docs.mapInArrow(emit, "hash long, doc_id long, first_word int")
+    first = F.first("doc_id").over(Window.partitionBy("hash").orderBy("doc_id"))
+    return found.withColumn("first_doc", first).where("first_doc < doc_id").select("doc_id", "first_word")
 
 
 def _cover(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
