@@ -145,7 +145,8 @@ class SourceMix:
             blocks = blocks.withColumn("text", text)
             columns.append("text")
         slots = _slots(sources, block_words, shard_words, most_passes, seed)
-        self._taken = blocks.select(*columns).join(slots, ["source_id", "block"])
+        # The slots grow out of the short table of sources, which Spark would take for small and broadcast.
+        self._taken = blocks.select(*columns).join(slots.hint("merge"), ["source_id", "block"])
 
     @property
     def blocks(self) -> DataFrame:
