@@ -150,7 +150,8 @@ class SourceMix:
 
     @property
     def blocks(self) -> DataFrame:
-        return self._taken.drop("source_id", "block", "row").select("shard", "slot", "*")
+        text = ["text"] if "text" in self._taken.columns else []
+        return self._taken.select("shard", "slot", "source", "doc_id", "from_word", "n_words", *text)
 
     @property
     def documents(self) -> DataFrame:

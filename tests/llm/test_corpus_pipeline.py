@@ -19,7 +19,8 @@ def test_stages_on_a_small_table(spark, odd_dir):
     benchmark = spark.read.parquet(f"{odd_dir}/benchmark.parquet")
     assert find_benchmark_items(docs, benchmark).count() == 0
     name, mix = corpus_pipeline.STAGES[-1]
-    rows = mix(spark, docs, odd_dir)
+    rows = write_scratch(mix(spark, docs, odd_dir), "test-stage")
+    assert rows.columns == ["shard", "slot", "source", "doc_id", "from_word", "n_words", "text"]
     assert {r.doc_id for r in rows.select("doc_id").distinct().collect()} <= {r.doc_id for r in docs.collect()}
     assert rows.count() > 0
 
