@@ -24,6 +24,8 @@ SHARD_WORDS = 8_000_000
 # Parts of a source whose words are numbered apart, so no task numbers a whole one.
 PARTS = 1024
 PERMUTATION_ROUNDS = 8
+# Stands for a word of the block before, where a document begins within a block.
+FILLER = "x "
 SLOTS_PER_ROW = 65_536
 
 
@@ -56,7 +58,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_pa
 
 def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Number the words of each source and cut every document at the block
-    borders: ``block``, ``from_word`` and ``n_words`` within the document."""
+    borders: ``block``, ``from_word`` and ``n_words`` within the document, and
+    its ``text`` there if the documents have one."""
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
     docs = docs.withColumn("part", part)
     order = Window.partitionBy("source_id", "part").orderBy("doc_id", "size", "row")
@@ -67,7 +70,16 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     placed = docs.where("size > 0").withColumn("inner", inner).join(parts, ["source_id", "part"])
     placed = placed.withColumn("begin", F.col("offset") + F.col("inner")).withColumn("end", F.col("begin") + F.col("size"))
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)
-    cut = placed.withColumn("block", F.explode(F.sequence(first, last)))
+    if "text" in docs.columns:
+        # One pass over the text yields all its stretches; its words are split by single spaces.
+        skipped = (F.col("begin") % block_words).cast("int")
+        filled = F.concat(F.repeat(F.lit(FILLER), skipped), "text")
+        stretches = F.regexp_extract_all(filled, F.lit(f"(?:[^ ]++ ?+){{1,{block_words}}}+"), F.lit(0))
+        cut = placed.select(*[c for c in placed.columns if c != "text"], F.posexplode(stretches).alias("nth", "text"))
+        text = F.when(F.col("nth") == 0, F.substr("text", skipped * len(FILLER) + 1)).otherwise(F.col("text"))
+        cut = cut.withColumn("text", F.rtrim(text)).withColumn("block", first + F.col("nth"))
+    else:
+        cut = placed.withColumn("block", F.explode(F.sequence(first, last)))
     start = F.greatest("begin", F.col("block") * block_words)
     stop = F.least("end", (F.col("block") + 1) * block_words)
     return cut.withColumn("from_word", start - F.col("begin")).withColumn("n_words", stop - start)
@@ -132,7 +144,8 @@ class SourceMix:
         with_text: bool = False,
     ) -> None:
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        sized = docs.select("doc_id", "source", size.alias("size"), *(["text"] if with_text else []))
+        words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), " ")
+        sized = docs.select("doc_id", "source", size.alias("size"), *([words.alias("text")] if with_text else []))
         sized = write_scratch(sized.withColumn("row", F.monotonically_increasing_id()), "sized-documents")
         sources = write_scratch(source_targets(sized, weights, most_passes), "source-targets")
         to = sources.withColumnRenamed("source", "of")
@@ -140,9 +153,6 @@ class SourceMix:
         blocks = _blocks(self._rows, block_words)
         columns = ["source_id", "block", "row", "source", "doc_id", "from_word", "n_words"]
         if with_text:
-            words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-            text = F.array_join(F.slice(words, (F.col("from_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")
-            blocks = blocks.withColumn("text", text)
             columns.append("text")
         slots = _slots(sources, block_words, shard_words, most_passes, seed)
         # The slots grow out of the short table of sources, which Spark would take for small and broadcast.
