@@ -109,7 +109,8 @@ def _slots(sources: DataFrame, block_words: int, shard_words: int, most_passes:
     wanted = F.round(F.col("target") * F.col("n_blocks") / F.col("source_size"))
     sources = sources.withColumn("n_slots", F.least(wanted, F.col("n_blocks") * most_passes).cast("long")).where("n_slots > 0")
     runs = sources.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / SLOTS_PER_ROW))))
-    runs = runs.repartition("source_id", "run")
+    # A run is a short row that grows into many slots, so without a fixed number Spark would merge all runs into one task.
+    runs = runs.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_id", "run")
     begin = F.col("run") * SLOTS_PER_ROW
     slot = F.explode(F.sequence(begin, F.least(begin + SLOTS_PER_ROW, "n_slots") - 1))
     slots = runs.select("source_id", "n_blocks", "n_shards", slot.alias("slot"))
