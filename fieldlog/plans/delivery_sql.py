@@ -90,3 +90,49 @@ SELECT feature_guid, arg_min(site_code, (table_name, ts, series_id)) AS site_cod
        count(*) FILTER (WHERE status <= 205) AS delivered, count(*) FILTER (WHERE status > 205) AS failed,
        max(server_offset_s) AS max_offset_s, max(time_correction_s) AS max_correction_s
 FROM marked GROUP BY portal_token, feature_guid"""
+
+ARCHIVE_RECEIPT_HISTORY = """
+WITH r AS (SELECT DISTINCT * FROM archive_receipts),
+s AS (SELECT archive_series_id, max(run_at) AS last_success_at FROM r WHERE append_token <> 0 GROUP BY 1)
+SELECT r.archive_series_id, run_id, min(run_at) AS run_at, CAST(sum(coalesce(points_sent, 0)) AS BIGINT) AS points_sent,
+       CAST(sum(coalesce(points_appended, 0)) AS BIGINT) AS points_appended,
+       bool_or(coalesce(append_token, 0) <> 0) AS succeeded, any_value(last_success_at) AS last_success_at
+FROM r LEFT JOIN s ON r.archive_series_id = s.archive_series_id GROUP BY 1, 2"""
+
+RESUME_ARCHIVE_SYNC = _archive() + """,
+sent AS (SELECT archive_series_id, max(run_at) AS sent_until FROM archive_receipts WHERE append_token <> 0 GROUP BY 1)
+SELECT l.archive_series_id, any_value(sent_until) AS sent_until, count(*) AS n_points, min(local_ts) AS first_ts, max(local_ts) AS last_ts,
+       string_agg(line || chr(10), '' ORDER BY local_ts, series_id, value NULLS LAST) AS payload
+FROM lines l LEFT JOIN sent s ON l.archive_series_id = s.archive_series_id
+WHERE sent_until IS NULL OR server_time > sent_until GROUP BY 1"""
+
+ARCHIVE_DAILY_STATISTICS = _archive() + """,
+instants AS (
+  SELECT archive_series_id, CAST(local_ts AS DATE) AS day, value,
+         row_number() OVER (PARTITION BY archive_series_id, ts ORDER BY server_time DESC, value DESC) AS nth
+  FROM localized WHERE value IS NOT NULL AND NOT isnan(value) AND value <> -9999
+)
+SELECT archive_series_id, day, count(*) AS n_values, min(value) AS min_value, avg(value) AS mean_value, max(value) AS max_value
+FROM instants WHERE nth = 1 GROUP BY 1, 2"""
+
+_OUTCOMES = _PORTAL + """,
+outcomes AS (
+  SELECT feature_guid, document_time + INTERVAL 5 HOUR AS ts, max(sent_at) FILTER (WHERE status <= 205) AS accepted_at, true AS requested
+  FROM portal_receipts GROUP BY 1, 2
+)"""
+
+PORTAL_STATUS_REPLAY = _OUTCOMES + """
+SELECT p.feature_guid, arg_min(site_code, (table_name, p.ts, series_id)) AS site_code, min(table_name) AS table_name,
+       count(accepted_at) AS delivered, count(*) FILTER (WHERE accepted_at IS NULL) AS failed,
+       count(*) FILTER (WHERE requested IS NULL) AS unsent,
+       max(server_offset_s) AS max_offset_s, max(time_correction_s) AS max_correction_s
+FROM pobs p LEFT JOIN outcomes o ON p.feature_guid = o.feature_guid AND p.ts = o.ts GROUP BY 1"""
+
+RESUME_PORTAL_SYNC = _OUTCOMES + """,
+arrivals AS (SELECT portal_token, feature_guid, ts, max(server_time) AS latest_arrival FROM pobs GROUP BY 1, 2, 3)
+SELECT d.portal_token, d.feature_guid, d.ts,
+       CASE WHEN requested IS NULL THEN 'never_sent' WHEN accepted_at IS NULL THEN 'refused' ELSE 'outdated' END AS reason,
+       latest_arrival, n_values, document
+FROM docs d JOIN arrivals a ON d.portal_token = a.portal_token AND d.feature_guid = a.feature_guid AND d.ts = a.ts
+LEFT JOIN outcomes o ON d.feature_guid = o.feature_guid AND d.ts = o.ts
+WHERE accepted_at IS NULL OR accepted_at < latest_arrival"""

@@ -72,7 +72,7 @@ def duck_rows(sql: str, tables_dir: str, names: list[str], reshape=None) -> Coun
 
 TABLES = [
     "logger_rows", "weather_rows", "series", "sites", "locations", "archive_series", "parameters",
-    "metadata", "event_log", "deployment_sheet", "id_map",
+    "metadata", "event_log", "deployment_sheet", "id_map", "archive_receipts", "portal_receipts",
 ]
 
 
