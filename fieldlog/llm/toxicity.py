@@ -9,7 +9,6 @@ known ones.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.llm.samples import sample_by_class
-from fieldlog.llm.words import Words, slices, split_words
+from fieldlog.llm.words import Words, mix, slices, split_words
 from fieldlog.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -31,15 +30,36 @@ WEIGHT_RATE = 0.01
 PRIOR = 0.25
 # Labelled texts of each class that the model is trained on.
 TEXTS_PER_CLASS = 1_500
-KNOWN_WORDS = 300_000
-
-
-def subwords(word: str) -> list[int]:
-    """Buckets of the word itself and of its character n-grams, with its edges marked."""
-    word = word.lower().strip(".,;:!?\"'()[]|*#$%&")
-    marked = f"<{word}>"
-    grams = {marked, *(marked[k : k + n] for n in GRAM_SIZES for k in range(len(marked) - n + 1))} if word else ()
-    return sorted(zlib.crc32(gram.encode()) % BUCKETS for gram in grams)
+# Text scored at once.
+SCORED_BYTES = 2 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def subwords(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the words themselves and of their character n-grams, with
+    their edges marked; beside each bucket, the number of its word. One pair of
+    arrays comes for the whole words and one for each n-gram size."""
+    cores = [word.lower().strip(".,;:!?\"'()[]|*#$%&") for word in words]
+    marked = [f"<{core}>" if core else "" for core in cores]
+    sizes = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    if not len(codes):
+        return
+    words_of = np.repeat(np.arange(len(words)), sizes)
+    begins = (np.cumsum(sizes) - sizes)[sizes > 0]
+    powers = np.full(int(sizes.max()), _BASE)
+    powers = np.multiply.accumulate(powers)
+    place = np.arange(len(codes)) - np.repeat(begins, sizes[sizes > 0])
+    whole = np.add.reduceat(codes * powers[place], begins)
+    yield (mix(whole) % np.uint64(BUCKETS)).astype(np.int64), np.flatnonzero(sizes)
+    for size in GRAM_SIZES:
+        n = len(codes) - size + 1
+        if n > 0:
+            inner = words_of[:n] == words_of[size - 1 :]
+            grams = np.full(n, size, dtype=np.uint64)
+            for k in range(size):
+                grams = grams * _BASE + codes[k : k + n]
+            yield (mix(grams[inner]) % np.uint64(BUCKETS)).astype(np.int64), words_of[:n][inner]
 
 
 def _distinct_words(words: Words) -> tuple[list[str], np.ndarray]:
@@ -55,35 +75,30 @@ class SubwordModel:
         # The mean is linear, so a bucket's part in the log odds is one number.
         self.parts = vectors @ (weights[:, 1] - weights[:, 0])
         self.bias = float(bias[1] - bias[0])
-        self._known: dict[str, tuple[float, int]] = {}
-
-    def _word(self, word: str) -> tuple[float, int]:
-        found = self._known.get(word)
-        if found is None:
-            if len(self._known) >= KNOWN_WORDS:
-                self._known.clear()
-            grams = subwords(word)
-            found = self._known[word] = (float(self.parts[grams].sum()) if grams else 0.0, len(grams))
-        return found
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each text; null counts as empty."""
         words = split_words(texts)
         docs = np.repeat(np.arange(len(texts)), words.counts)
         distinct, which = _distinct_words(words)
-        known = np.array([self._word(word) for word in distinct]).reshape(-1, 2)[which]
-        total = np.bincount(docs, known[:, 0], len(texts))
-        count = np.bincount(docs, known[:, 1], len(texts))
+        parts, counts = np.zeros(len(distinct)), np.zeros(len(distinct))
+        for buckets, words_of in subwords(distinct):
+            parts += np.bincount(words_of, self.parts[buckets], len(distinct))
+            counts += np.bincount(words_of, minlength=len(distinct))
+        total = np.bincount(docs, parts[which], len(texts))
+        count = np.bincount(docs, counts[which], len(texts))
         return 1 / (1 + np.exp(-(total / np.maximum(count, 1) + self.bias)))
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of a text and the share that each has of all its subwords."""
     distinct, which = _distinct_words(split_words(pa.array([text], pa.string())))
-    grams = [subwords(word) for word in distinct]
-    counts = np.repeat(np.bincount(which, minlength=len(grams)), [len(g) for g in grams])
-    buckets, place = np.unique(np.array([b for g in grams for b in g], dtype=np.int32), return_inverse=True)
-    return buckets, np.bincount(place, counts, len(buckets)) / max(1, counts.sum())
+    grams = list(subwords(distinct))
+    if not grams:
+        return np.zeros(0, np.int64), np.zeros(0)
+    found, words_of = (np.concatenate(part) for part in zip(*grams))
+    buckets, place = np.unique(found, return_inverse=True)
+    return buckets, np.bincount(place, np.bincount(which)[words_of], len(buckets)) / np.bincount(which)[words_of].sum()
 
 
 def fit_subword_model(texts: list[str], toxic: np.ndarray, seed: int = 0) -> SubwordModel:
@@ -144,7 +159,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCORED_BYTES):
                 scores = known.value.scores(part.column("text"))
                 columns = [part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "predicted"])

@@ -32,7 +32,10 @@ def test_unseen_misspellings_share_ngrams():
 
 
 def test_odd_rows(spark):
-    assert subwords("...") == [] and subwords("a") == subwords("A,")
+    def buckets(word):
+        return [b for found, _ in subwords([word]) for b in found.tolist()]
+
+    assert buckets("...") == [] and buckets("a") == buckets("A,") != []
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a " * 60_000), (None, "bad bad"), (3, "x")], "doc_id long, text string")
     docs = docs.withColumn("toxic", F.lit("clash"))
     labels = spark.createDataFrame([(1, 1), (2, None), (3, 0), (None, 1)], "doc_id long, toxic int")
