@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.llm.components import components
@@ -34,10 +34,12 @@ SIMILARITY_PERCENT = 80
 # order, so its bound changes the speed, never the result.
 COMMON_DOCUMENTS = 30
 COMMON_SHINGLES = 200_000
-# Least length of a class's bit map, which doubles until it has a bit for each
-# shingle. Each differing bit of two maps proves one differing shingle, so many
-# pairs are ruled out without their sets.
+# Least length of a class's bit map, which doubles until it has four bits for
+# each shingle. Each differing bit of two maps proves one differing shingle, and
+# in maps this sparse few differences hide, so nearly all pairs below the
+# similarity are ruled out without their sets.
 BITMAP_LONGS = 8
+BITS_PER_SHINGLE = 4
 FRAGMENT_BITS = 3
 
 PREFIX_SCHEMA = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>, bits array<long>"
@@ -82,7 +84,7 @@ def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent:
                 np.cumsum(runs, out=sums[0, 1:])
                 np.cumsum(mix(runs), out=sums[1, 1:])
                 keys = sums[:, bounds[1:]] - sums[:, bounds[:-1]]
-                longs = BITMAP_LONGS << np.ceil(np.log2(np.maximum(sizes / (BITMAP_LONGS * 64), 1))).astype(np.int64)
+                longs = BITMAP_LONGS << np.ceil(np.log2(np.maximum(sizes * BITS_PER_SHINGLE / (BITMAP_LONGS * 64), 1))).astype(np.int64)
                 maps = np.concatenate([[0], np.cumsum(longs)])
                 bits = np.zeros(maps[-1] * 64, dtype=bool)
                 bits[maps[docs_of] * 64 + (runs % (longs[docs_of] * 64).astype(np.uint64)).astype(np.int64)] = True
@@ -109,32 +111,58 @@ def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent:
     return docs.select("doc_id", "text").mapInArrow(build, PREFIX_SCHEMA)
 
 
+def _differing_bits(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
+    """In how many bits the maps of each pair differ. Of two maps the longer one
+    is folded to the length of the other."""
+    size_x, size_y = (pc.list_value_length(maps).to_numpy(zero_copy_only=False).astype(np.int64) for maps in (x, y))
+    length = np.minimum(size_x, size_y)
+    begins = np.cumsum(length) - length
+    place = np.arange(length.sum()) - np.repeat(begins, length)
+
+    def folded(maps: pa.ListArray, size: np.ndarray) -> np.ndarray:
+        bits = maps.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        at = np.repeat(np.cumsum(size) - size, length) + place
+        out = bits[at]
+        for turn in range(1, int((size // length).max())):
+            more = np.repeat(size > turn * length, length)
+            out[more] |= bits[(at + turn * np.repeat(length, length))[more]]
+        return out
+
+    return np.add.reduceat(np.bitwise_count(folded(x, size_x) ^ folded(y, size_y)).astype(np.int64), begins)
+
+
+def _pairs(met: DataFrame, one: str, n_one: str, other: str, n_other: str, percent: int) -> DataFrame:
+    """Each pair once, smaller node first, without those whose sizes alone rule
+    a link out; ``n_nodes`` is that of the rarest shingle they met at."""
+    met = met.where(F.least(n_one, n_other) * 100 >= F.greatest(n_one, n_other) * percent)
+    ends = [F.struct(F.col(node).alias("node"), F.col(n).alias("n")) for node, n in ((one, n_one), (other, n_other))]
+    met = met.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"), "n_nodes")
+    met = met.groupBy("x.node", "y.node", "x.n", "y.n").agg(F.min("n_nodes"))
+    return met.toDF("x", "y", "n_x", "n_y", "n_nodes")
+
+
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs that sizes and bit maps do not rule out, with ``need``,
-    the common shingles that the pair must have, and ``differing`` bits."""
-    maps = classes.select("node", "n", "bits")
-    x = maps.toDF("x", "n_x", "bits_x")
-    y = maps.toDF("y", "n_y", "bits_y")
-    both = pairs.join(x, "x").join(y, "y")
-    both = both.where(F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * percent)
+    """Keep the pairs (``x``, ``y``, their sizes ``n_x`` and ``n_y``, and
+    ``n_nodes``) that bit maps do not rule out, with ``need``, the common
+    shingles that the pair must have, and ``differing`` bits."""
+    maps = classes.select("node", "bits")
+    both = pairs.join(maps.toDF("x", "bits_x"), "x").join(maps.toDF("y", "bits_y"), "y")
     need = F.ceil((F.col("n_x") + F.col("n_y")) * percent / F.lit(100 + percent))
-    # Of two maps the longer one is folded to the length of the other.
-    length = F.least(F.size("bits_x"), F.size("bits_y"))
+    both = both.select("x", "y", need.alias("need"), "n_nodes", (F.col("n_x") + F.col("n_y") - 2 * need).alias("most"), "bits_x", "bits_y")
 
-    def folded(bits: str, k: Column) -> Column:
-        more = F.when(F.size(bits) > length, F.try_element_at(F.col(bits), (k + length + 1).cast("int"))).otherwise(F.lit(0))
-        return F.element_at(F.col(bits), (k + 1).cast("int")).bitwiseOR(more)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                differing = _differing_bits(batch.column("bits_x"), batch.column("bits_y"))
+                kept = batch.select(["x", "y", "need", "n_nodes"]).append_column("differing", pa.array(differing))
+                yield kept.filter(pa.array(differing <= batch.column("most").to_numpy()))
 
-    steps = F.sequence(F.lit(0), length - 1)
-    differing = F.aggregate(steps, F.lit(0), lambda n, k: n + F.bit_count(folded("bits_x", k).bitwiseXOR(folded("bits_y", k))))
-    both = both.withColumn("need", need).withColumn("differing", differing).drop("bits_x", "bits_y")
-    return both.where(F.col("differing") <= F.col("n_x") + F.col("n_y") - 2 * F.col("need"))
+    return both.mapInArrow(compare, "x long, y long, need long, n_nodes long, differing long")
 
 
 def _few_partners(pairs: DataFrame) -> DataFrame:
     """Of pairs that meet in large groups only, keep each class's smallest,
     largest and closest partner. The others are met later if still apart."""
-    pairs = write_scratch(pairs.select("x", "y", "need", "differing", "n_nodes"), "possible-pairs")
     large = pairs.where("n_nodes > 3")
     both = large.select("x", "y", "differing").union(large.select("y", "x", "differing"))
     best = both.groupBy("x").agg(F.min("y").alias("a"), F.max("y").alias("b"), F.min(F.struct("differing", "y")).alias("c"))
@@ -204,35 +232,35 @@ def similar_documents(
     )
     classes = write_scratch(classes.select("key_a", "key_b", "node", "n_copies", "set.*"), "shingle-classes")
 
-    first = filled.select("doc_id", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
-    rows = first.where("doc_id = node").select("node", F.explode("prefix").alias("shingle"))
+    first = filled.select("doc_id", "n_shingles", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
+    rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
     # Two hubs of each shingle, which differ from one shingle of a group to the next.
     mask = F.xxhash64("shingle").bitwiseAND(F.lit((1 << 20) - 1))
-    hidden = F.col("node").bitwiseXOR(mask)
+    hidden = F.struct(F.col("node").bitwiseXOR(mask).alias("node"), "n")
     shared = rows.groupBy("shingle").agg(
         F.min(hidden).alias("low"), F.max(hidden).alias("high"), F.count(F.lit(1)).alias("n_nodes")
     )
     shared = shared.where("low <> high")
-    met = rows.join(shared, "shingle").select(
-        "node", "shingle", "n_nodes", F.col("low").bitwiseXOR(mask).alias("low"), F.col("high").bitwiseXOR(mask).alias("high")
-    )
-    met = write_scratch(met, "shared-shingles")
-    hubs = met.select("node", "n_nodes", F.explode(F.array("low", "high")).alias("hub")).where("node <> hub")
-    hubs = hubs.groupBy(F.least("node", "hub").alias("x"), F.greatest("node", "hub").alias("y")).agg(F.min("n_nodes").alias("n_nodes"))
-    links = components(_linked(_few_partners(_possible(hubs, classes, percent)), docs, shingle_words))
+    met = write_scratch(rows.join(shared, "shingle"), "shared-shingles")
+    hubs = met.select("node", "n", "n_nodes", "shingle", F.explode(F.array("low", "high")).alias("hub"))
+    hubs = hubs.select("node", "n", "n_nodes", F.col("hub.node").bitwiseXOR(mask).alias("hub"), F.col("hub.n").alias("n_hub"))
+    hubs = _pairs(hubs.where("node <> hub"), "node", "n", "hub", "n_hub", percent)
+    hubs = write_scratch(_possible(hubs, classes, percent), "possible-pairs")
+    links = components(_linked(_few_partners(hubs), docs, shingle_words))
 
     # Two hubs of a shingle meet all others, so up to three classes have met in full.
-    apart = met.where("n_nodes > 3").select("node", "shingle")
-    apart = apart.join(links, "node", "left").select("node", "shingle", F.coalesce("component", "node").alias("component"))
+    apart = met.where("n_nodes > 3").select("node", "n", "n_nodes", "shingle")
+    apart = apart.join(links, "node", "left").select("node", "n", "n_nodes", "shingle", F.coalesce("component", "node").alias("component"))
     apart = write_scratch(apart, "apart-classes")
-    main = apart.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("top")).where("main <> top")
+    # Most classes of a shingle are in one component by now; only the others look for partners.
+    main = apart.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("top"))
+    main = main.where("low <> top").select("shingle", "main")
     outside = apart.join(main, "shingle").where("component <> main")
-    outside = outside.select("shingle", F.col("node").alias("one"), F.col("component").alias("component_one"))
-    rest = outside.join(apart, "shingle").where("component <> component_one")
-    rest = rest.select(F.least("node", "one").alias("x"), F.greatest("node", "one").alias("y"))
-    more = _linked(_possible(rest.distinct(), classes, percent), docs, shingle_words)
-    old = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = components(old.union(more)).withColumnRenamed("node", "of")
+    outside = outside.select("shingle", "main", F.col("node").alias("one"), F.col("n").alias("n_one"), F.col("component").alias("component_one"))
+    rest = outside.join(apart, "shingle").where("component <> component_one and (component = main or node > one)")
+    rest = _pairs(rest, "node", "n", "one", "n_one", percent)
+    more = _linked(_possible(rest, classes, percent), docs, shingle_words)
+    groups = components(links.toDF("a", "b").union(more)).withColumnRenamed("node", "of")
 
     found = filled.select("doc_id", "key_a", "key_b").join(classes.select("key_a", "key_b", "node", "n_copies"), ["key_a", "key_b"])
     found = found.join(groups, F.col("node") == F.col("of"), "left")
