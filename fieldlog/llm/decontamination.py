@@ -5,7 +5,7 @@ become typed placeholders, all others are lower-cased without punctuation.
 Windows of template words are hashed and joined. Where a benchmark item and a
 document share windows in a row, the filled-in values are compared: the match
 counts only if each value of the item stands for one value of the document
-throughout.
+throughout. Where other words interrupt a match, each side counts by itself.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlog.llm.words import Words, lists, slices, split_words, windows
@@ -104,11 +104,11 @@ def find_benchmark_items(
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item is found where ``least_words`` of its template words in a
-    row, or all if it has fewer, stand in a document with consistent values.
-    Returns one row per find: ``doc_id``, ``item_id``, ``first_word`` (in the
-    document, from 0), ``n_words`` and ``n_changed`` (values that differ). Null
-    and empty texts hold nothing; items shorter than ``window`` words, and rows
-    with null ids, are left out.
+    row, or all if it has fewer, stand in a document with consistent values in
+    the whole run. Returns one row per run: ``doc_id``, ``item_id``,
+    ``first_word`` (in the document, from 0), ``n_words`` and ``n_changed``
+    (values that differ). Null and empty texts hold nothing; items shorter than
+    ``window`` words, and rows with null ids, are left out.
     """
 
     def emitter(known):
@@ -132,23 +132,20 @@ def find_benchmark_items(
     held = texts.mapInArrow(emitter(known), WINDOW_SCHEMA).toDF("hash", "doc_id", "at", "held")
     met = held.join(asked.toDF("hash", "item_id", "item_at", "asked"), "hash").distinct()
     met = met.withColumn("shift", F.col("at") - F.col("item_at"))
-    # Values of one alignment, each pair once: consistent if no value of the item has two.
-    cells = met.select(
-        "doc_id", "item_id", "shift", "at",
-        F.explode(F.arrays_zip("asked", "held")).alias("value"),
-    )
-    pairs = cells.groupBy("doc_id", "item_id", "shift").agg(
+    # Windows that start at one word after the other make one run.
+    aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at")
+    met = met.withColumn("run", F.col("at") - F.dense_rank().over(aligned))
+    # Values of one run, each pair once: consistent if no value of the item has two.
+    pairs = met.groupBy("doc_id", "item_id", "shift", "run").agg(
         F.min("at").alias("first_word"),
         (F.max("at") - F.min("at") + window).alias("n_words"),
-        F.count_distinct("at").alias("n_windows"),
-        F.collect_set("value").alias("pairs"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "held")))).alias("pairs"),
     )
     filled = F.filter("pairs", lambda p: p["asked"] != 0)
     differing = F.size(F.filter(filled, lambda p: p["asked"] != p["held"]))
     single = F.size(F.array_distinct(F.transform(filled, lambda p: p["asked"]))) == F.size(filled)
     found = pairs.where(single).withColumn("n_changed", differing).join(lengths, "item_id")
-    whole = F.col("n_words") == F.col("n_windows") + window - 1
-    found = found.where(whole & (F.col("n_words") >= F.least(F.lit(least_words), F.col("item_words"))))
+    found = found.where(F.col("n_words") >= F.least(F.lit(least_words), F.col("item_words")))
     return found.select("doc_id", "item_id", "first_word", "n_words", "n_changed")
 
 

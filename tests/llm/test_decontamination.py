@@ -35,6 +35,24 @@ def test_changed_values_must_be_consistent(spark):
     assert got == {(1, 1, False), (2, 1, True)}
 
 
+def test_runs_count_by_themselves(spark):
+    # Made-up question; the copies have one word or value changed.
+    item = (
+        "Every morning Clara walks from the old mill to the harbour and counts 14 boats that wait for the tide "
+        "while seagulls circle above the quiet pier and later Clara writes down how many boats have left since the first bell rang"
+    )
+    texts = {
+        1: item.replace("while", "as"),
+        2: item.replace("while", "as").replace("later Clara", "later Nora"),
+        3: " ".join(w if k % 12 else "other" for k, w in enumerate(item.split())),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = sorted((r.doc_id, r.first_word, r.n_words, r.n_changed) for r in find_benchmark_items(docs, benchmark).collect())
+    at, n = item.split().index("while"), len(item.split())
+    assert got == [(1, 0, at, 0), (1, at + 1, n - at - 1, 0), (2, 0, at, 0), (2, at + 1, n - at - 1, 1)]
+
+
 def docs_column():
     from pyspark.sql import functions as F
 
