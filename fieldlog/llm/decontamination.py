@@ -6,6 +6,8 @@ Windows of template words are hashed and joined. Where a benchmark item and a
 document share windows in a row, the filled-in values are compared: the match
 counts only if each value of the item stands for one value of the document
 throughout. Where other words interrupt a match, each side counts by itself.
+Windows that are mostly placeholders say little as templates, so these match by
+their actual words only.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from fieldlog.sources.tables import read_table
 WINDOW_WORDS = 8
 # Words in a row that must match; shorter items must match whole.
 LEAST_WORDS = 13
-# Words of a window that must not be placeholders.
+# Words of a window that must not be placeholders for it to match as a template.
 LEAST_PLAIN_WORDS = 4
 # Benchmark windows whose hashes go to every task (8 bytes each). Beyond this
 # bound all windows of the documents are joined instead.
@@ -42,7 +44,7 @@ _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
 _UPPER = np.array([chr(k).isupper() for k in range(0x800)])
 
-WINDOW_SCHEMA = "hash long, id long, first_word int, values array<long>"
+WINDOW_SCHEMA = "hash long, id long, first_word int, text_words int, values array<long>"
 
 
 def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,35 +67,30 @@ def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template, values, number | unit | name
 
 
-def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each window: template hash, document, first word and values, flat; and
-    whether it has plain words enough. The values of plain words are 0."""
+def _emit(ids: pa.Array, texts: pa.Array, window: int, known: np.ndarray | None) -> pa.RecordBatch:
+    """Windows of each text, those in ``known`` only. The values of plain words are 0."""
     words = split_words(texts)
-    if not len(words.starts):
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2, np.zeros((0, window), np.uint64), np.zeros(0, bool))
-    template, values, slot = _template(words)
-    hashes, at = windows(words.first, template, window)
+    hashes, at, values = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    if len(words.starts):
+        template, values, slot = _template(words)
+        hashes, at = windows(words.first, template, window)
+        filled = np.concatenate([[0], np.cumsum(slot)])
+        dense = window - (filled[at + window] - filled[at]) < min(window, LEAST_PLAIN_WORDS)
+        hashes = np.where(dense, windows(words.first, values, window)[0], hashes)
+        values = np.where(slot, values, 0)
+    if known is not None:
+        keep = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
+        hashes, at = hashes[keep], at[keep]
     docs = np.repeat(np.arange(len(words.counts)), words.counts)[at]
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    plain = window - (filled[at + window] - filled[at]) >= min(window, LEAST_PLAIN_WORDS)
-    return hashes, docs, at - words.first[docs], np.where(slot, values, 0), plain
-
-
-def _emit(ids: pa.Array, texts: pa.Array, window: int, known: np.ndarray | None) -> pa.RecordBatch:
-    hashes, docs, first, values, plain = _windows(texts, window)
-    keep = plain
-    if known is not None and len(hashes):
-        keep = keep & (known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else False)
-    starts = np.concatenate([[0], np.cumsum(split_words(texts).counts)])[docs[keep]] + first[keep] if keep.any() else np.zeros(0, int)
-    cells = values[(starts[:, None] + np.arange(window)).ravel()] if len(starts) else np.zeros(0, np.uint64)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(hashes[keep].view(np.int64)),
-            pc.take(ids, pa.array(docs[keep])),
-            pa.array(first[keep].astype(np.int32)),
-            lists(cells, np.arange(len(starts) + 1) * window),
+            pa.array(hashes.view(np.int64)),
+            pc.take(ids, pa.array(docs)),
+            pa.array((at - words.first[docs]).astype(np.int32)),
+            pa.array(words.counts[docs].astype(np.int32)),
+            lists(values[(at[:, None] + np.arange(window)).ravel()], np.arange(len(at) + 1) * window),
         ],
-        ["hash", "id", "first_word", "values"],
+        ["hash", "id", "first_word", "text_words", "values"],
     )
 
 
@@ -105,7 +102,10 @@ def find_benchmark_items(
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item is found where ``least_words`` of its template words in a
     row, or all if it has fewer, stand in a document with consistent values in
-    the whole run. Returns one row per run: ``doc_id``, ``item_id``,
+    the whole run. Where numbers, units and names stand so close that a window
+    has fewer than ``LEAST_PLAIN_WORDS`` other words, the run goes on if it then
+    holds the whole item or ``least_words`` other words. Numbers, units and
+    names alone are no find. Returns one row per run: ``doc_id``, ``item_id``,
     ``first_word`` (in the document, from 0), ``n_words`` and ``n_changed``
     (values that differ). Null and empty texts hold nothing; items shorter than
     ``window`` words, and rows with null ids, are left out.
@@ -121,32 +121,45 @@ def find_benchmark_items(
         return emit
 
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text")
-    lengths = items.select(F.col("id").alias("item_id"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("item_words"))
-    lengths = lengths.groupBy("item_id").agg(F.min("item_words").alias("item_words"))
     asked = items.mapInArrow(emitter(None), WINDOW_SCHEMA)
     known = None
     if asked.count() <= FILTER_WINDOWS:
         hashes = asked.select("hash").distinct().toPandas()["hash"].to_numpy(dtype=np.int64).view(np.uint64)
         known = docs.sparkSession.sparkContext.broadcast(np.sort(hashes))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    held = texts.mapInArrow(emitter(known), WINDOW_SCHEMA).toDF("hash", "doc_id", "at", "held")
-    met = held.join(asked.toDF("hash", "item_id", "item_at", "asked"), "hash").distinct()
+    held = texts.mapInArrow(emitter(known), WINDOW_SCHEMA).toDF("hash", "doc_id", "at", "doc_words", "held").drop("doc_words")
+    met = held.join(asked.toDF("hash", "item_id", "item_at", "item_words", "asked"), "hash").distinct()
     met = met.withColumn("shift", F.col("at") - F.col("item_at"))
-    # Windows that start at one word after the other make one run.
-    aligned = Window.partitionBy("doc_id", "item_id", "shift").orderBy("at")
-    met = met.withColumn("run", F.col("at") - F.dense_rank().over(aligned))
+    met = met.withColumn("dense", F.size(F.filter("asked", lambda v: v == 0)) < min(window, LEAST_PLAIN_WORDS))
+    # A stretch is made of windows that overlap or touch; a run within it, of
+    # windows that match as templates and start at one word after the other.
+    alignment = ["doc_id", "item_id", "shift"]
+    aligned = Window.partitionBy(*alignment).orderBy("at")
+    gap = F.coalesce((F.col("at") > F.lag("at").over(aligned) + window).cast("int"), F.lit(0))
+    met = met.withColumn("gap", gap).withColumn("stretch", F.sum("gap").over(aligned))
+    met = met.withColumn("run", F.col("at") - F.dense_rank().over(Window.partitionBy(*alignment, "dense").orderBy("at")))
+    runs = F.when(F.col("dense"), F.array(F.lit(None).cast("int"))).otherwise(F.array(F.lit(None).cast("int"), F.col("run")))
+    words = met.withColumn("run", F.explode(runs)).select(
+        *alignment, "stretch", "run", "item_words", "at", F.posexplode(F.arrays_zip("asked", "held")).alias("place", "value")
+    )
+    place, plain = F.col("at") + F.col("place"), F.col("value.asked") == 0
     # Values of one run, each pair once: consistent if no value of the item has two.
-    pairs = met.groupBy("doc_id", "item_id", "shift", "run").agg(
-        F.min("at").alias("first_word"),
-        (F.max("at") - F.min("at") + window).alias("n_words"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "held")))).alias("pairs"),
+    found = words.groupBy(*alignment, "stretch", "run").agg(
+        F.min(place).alias("first_word"),
+        (F.max(place) - F.min(place) + 1).alias("n_words"),
+        F.min("item_words").alias("item_words"),
+        F.size(F.collect_set(F.when(plain, place))).alias("n_plain"),
+        F.collect_set(F.when(~plain, F.col("value"))).alias("pairs"),
     )
-    filled = F.filter("pairs", lambda p: p["asked"] != 0)
-    differing = F.size(F.filter(filled, lambda p: p["asked"] != p["held"]))
-    single = F.size(F.array_distinct(F.transform(filled, lambda p: p["asked"]))) == F.size(filled)
-    found = pairs.where(single).withColumn("n_changed", differing).join(lengths, "item_id")
-    found = found.where(F.col("n_words") >= F.least(F.lit(least_words), F.col("item_words")))
-    return found.select("doc_id", "item_id", "first_word", "n_words", "n_changed")
+    single = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")
+    whole = (F.col("n_words") >= F.col("item_words")) & (F.col("n_plain") > 0)
+    enough = F.when(F.col("run").isNull(), F.col("n_plain")).otherwise(F.col("n_words")) >= least_words
+    found = found.where(single & (whole | enough))
+    # A stretch that counts stands for the runs within it.
+    first = F.rank().over(Window.partitionBy(*alignment, "stretch").orderBy(F.col("run").isNotNull()))
+    found = found.withColumn("rank", first).where("rank = 1")
+    differing = F.size(F.filter("pairs", lambda p: p["asked"] != p["held"]))
+    return found.select("doc_id", "item_id", "first_word", "n_words", differing.alias("n_changed"))
 
 
 def run_find_benchmark_items(spark, tables_dir: str) -> DataFrame:

@@ -53,6 +53,23 @@ def test_runs_count_by_themselves(spark):
     assert got == [(1, 0, at, 0), (1, at + 1, n - at - 1, 0), (2, 0, at, 0), (2, at + 1, n - at - 1, 1)]
 
 
+def test_items_full_of_numbers_and_names(spark):
+    # Made-up questions.
+    items = {
+        1: "A teacher writes the numbers 12, 15, 18, 21, 24 and 30 on the board and asks the class to find the mean of all of them.",
+        2: "Which of these came first: President John Adams, Thomas Jefferson, and Benjamin Franklin or King George?",
+        3: "Sort 31 7 54 12 9 88 63 20 5 41 76 and 2",
+    }
+    texts = {k: f"Before. {item} After." for k, item in items.items()}
+    texts[4] = items[1].replace("12", "11").replace("30", "35")
+    texts[5] = "Sort 32 8 55 13 10 89 64 21 6 42 77 and 3"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.n_words, r.n_changed) for r in find_benchmark_items(docs, benchmark).collect())
+    n = {k: len(item.split()) for k, item in items.items()}
+    assert got == [(1, 1, 1, n[1], 0), (2, 2, 1, n[2], 0), (3, 3, 1, n[3], 0), (4, 1, 0, n[1], 2)]
+
+
 def docs_column():
     from pyspark.sql import functions as F
 
