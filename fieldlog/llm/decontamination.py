@@ -7,7 +7,7 @@ document share windows in a row, the filled-in values are compared: the match
 counts only if each value of the item stands for one value of the document
 throughout. Where other words interrupt a match, each side counts by itself.
 Windows that are mostly placeholders say little as templates, so these match by
-their actual words only.
+their actual words only, and so do items shorter than a window.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from fieldlog.sources.tables import read_table
 WINDOW_WORDS = 8
 # Words in a row that must match; shorter items must match whole.
 LEAST_WORDS = 13
+# Items of fewer words stand in too many texts by chance and are not looked for.
+LEAST_ITEM_WORDS = 3
 # Words of a window that must not be placeholders for it to match as a template.
 LEAST_PLAIN_WORDS = 4
 # Benchmark windows whose hashes go to every task (8 bytes each). Beyond this
@@ -67,20 +69,33 @@ def _template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template, values, number | unit | name
 
 
-def _emit(ids: pa.Array, texts: pa.Array, window: int, known: np.ndarray | None) -> pa.RecordBatch:
-    """Windows of each text, those in ``known`` only. The values of plain words are 0."""
+def _emit(ids: pa.Array, texts: pa.Array, window: int, short: list[int] | None, known: np.ndarray | None) -> pa.RecordBatch:
+    """Windows of each text, those in ``known`` only, and its runs of as many
+    words as ``short`` lists; without such a list, a text shorter than a window
+    makes one run. The values of plain words are 0."""
     words = split_words(texts)
     hashes, at, values = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    sizes = np.zeros(0, np.int64)
     if len(words.starts):
         template, values, slot = _template(words)
         hashes, at = windows(words.first, template, window)
         filled = np.concatenate([[0], np.cumsum(slot)])
         dense = window - (filled[at + window] - filled[at]) < min(window, LEAST_PLAIN_WORDS)
         hashes = np.where(dense, windows(words.first, values, window)[0], hashes)
+        found = [(hashes, at, np.full(len(at), window))]
+        for size in range(LEAST_ITEM_WORDS, window) if short is None else short:
+            runs, begins = windows(words.first, values, size)
+            if short is None:
+                alone = np.repeat(words.counts, words.counts)[begins] == size
+                runs, begins = runs[alone], begins[alone]
+            found.append((runs, begins, np.full(len(begins), size)))
+        hashes, at, sizes = (np.concatenate(column) for column in zip(*found))
         values = np.where(slot, values, 0)
     if known is not None:
         keep = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
-        hashes, at = hashes[keep], at[keep]
+        hashes, at, sizes = hashes[keep], at[keep], sizes[keep]
+    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    cells = np.repeat(at - bounds[:-1], sizes) + np.arange(bounds[-1])
     docs = np.repeat(np.arange(len(words.counts)), words.counts)[at]
     return pa.RecordBatch.from_arrays(
         [
@@ -88,7 +103,7 @@ def _emit(ids: pa.Array, texts: pa.Array, window: int, known: np.ndarray | None)
             pc.take(ids, pa.array(docs)),
             pa.array((at - words.first[docs]).astype(np.int32)),
             pa.array(words.counts[docs].astype(np.int32)),
-            lists(values[(at[:, None] + np.arange(window)).ravel()], np.arange(len(at) + 1) * window),
+            lists(values[cells], bounds),
         ],
         ["hash", "id", "first_word", "text_words", "values"],
     )
@@ -107,27 +122,30 @@ def find_benchmark_items(
     holds the whole item or ``least_words`` other words. Numbers, units and
     names alone are no find. Returns one row per run: ``doc_id``, ``item_id``,
     ``first_word`` (in the document, from 0), ``n_words`` and ``n_changed``
-    (values that differ). Null and empty texts hold nothing; items shorter than
-    ``window`` words, and rows with null ids, are left out.
+    (values that differ). Items shorter than ``window`` words are found word for
+    word. Null and empty texts hold nothing; items shorter than
+    ``LEAST_ITEM_WORDS`` words, and rows with null ids, are left out.
     """
 
-    def emitter(known):
+    def emitter(short, known):
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = known.value if known is not None else None
             for batch in batches:
                 for part in slices(batch, "text"):
-                    yield _emit(part.column("id"), part.column("text"), window, hashes)
+                    yield _emit(part.column("id"), part.column("text"), window, short, hashes)
 
         return emit
 
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text")
-    asked = items.mapInArrow(emitter(None), WINDOW_SCHEMA)
+    asked = items.mapInArrow(emitter(None, None), WINDOW_SCHEMA)
     known = None
-    if asked.count() <= FILTER_WINDOWS:
+    short = F.collect_set(F.when(F.col("text_words") < window, F.col("text_words")))
+    size = asked.agg(F.count("*").alias("windows"), short.alias("short")).first()
+    if size["windows"] <= FILTER_WINDOWS:
         hashes = asked.select("hash").distinct().toPandas()["hash"].to_numpy(dtype=np.int64).view(np.uint64)
         known = docs.sparkSession.sparkContext.broadcast(np.sort(hashes))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    held = texts.mapInArrow(emitter(known), WINDOW_SCHEMA).toDF("hash", "doc_id", "at", "doc_words", "held").drop("doc_words")
+    held = texts.mapInArrow(emitter(size["short"], known), WINDOW_SCHEMA).toDF("hash", "doc_id", "at", "doc_words", "held").drop("doc_words")
     met = held.join(asked.toDF("hash", "item_id", "item_at", "item_words", "asked"), "hash").distinct()
     met = met.withColumn("shift", F.col("at") - F.col("item_at"))
     met = met.withColumn("dense", F.size(F.filter("asked", lambda v: v == 0)) < min(window, LEAST_PLAIN_WORDS))
@@ -139,6 +157,9 @@ def find_benchmark_items(
     met = met.withColumn("gap", gap).withColumn("stretch", F.sum("gap").over(aligned))
     met = met.withColumn("run", F.col("at") - F.dense_rank().over(Window.partitionBy(*alignment, "dense").orderBy("at")))
     runs = F.when(F.col("dense"), F.array(F.lit(None).cast("int"))).otherwise(F.array(F.lit(None).cast("int"), F.col("run")))
+    # A name that the document writes small has no value there, but is the same word.
+    held_value = F.zip_with("asked", "held", lambda asked, held: F.when(held == 0, asked).otherwise(held))
+    met = met.withColumn("held", held_value)
     words = met.withColumn("run", F.explode(runs)).select(
         *alignment, "stretch", "run", "item_words", "at", F.posexplode(F.arrays_zip("asked", "held")).alias("place", "value")
     )

@@ -70,6 +70,20 @@ def test_items_full_of_numbers_and_names(spark):
     assert got == [(1, 1, 1, n[1], 0), (2, 2, 1, n[2], 0), (3, 3, 1, n[3], 0), (4, 1, 0, n[1], 2)]
 
 
+def test_short_items(spark):
+    texts = {
+        1: "Quiz: What is the capital of France? Paris.",
+        2: "what is the capital of france",
+        3: "What is the capital of Spain?",
+        4: "Ask 12 times 7 is what",
+        5: "Ask 12 times 8 is what",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "12 times 7")], "item_id long, text string")
+    got = sorted(tuple(r) for r in find_benchmark_items(docs, benchmark).collect())
+    assert got == [(1, 1, 1, 6, 0), (2, 1, 0, 6, 0), (4, 2, 1, 3, 0)]
+
+
 def docs_column():
     from pyspark.sql import functions as F
 
