@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,11 @@ PROFILE_SIZE = 300
 UNKNOWN = "und"
 # Labelled texts that a profile is learned from, for each language.
 TEXTS_PER_LANGUAGE = 2_000
+# A text is in no known language if it scores below this share of what 99 of 100
+# labelled texts reach. Texts in other languages mostly score under half of it.
+LEAST_SHARE = 0.75
+# Labelled texts of one language and length that such a limit takes.
+LEAST_TEXTS = 20
 _EDGE = 1  # stands for what is not a letter
 
 
@@ -106,7 +112,7 @@ def learn_profiles(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE, size: int =
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every whole text.
+    """``doc_id``, ``lang_pred``, ``score`` and ``n_chars`` of every whole text.
 
     A text that is null or has no letter gets ``und`` and 0. Nothing but the
     text is looked at, and nothing is shuffled.
@@ -116,14 +122,16 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [known.value.predict(text.as_py()) for text in part.column("text")]
+                texts = part.column("text")
+                found = [known.value.predict(text.as_py()) for text in texts]
+                lengths = pc.fill_null(pc.utf8_length(texts).cast(pa.int64()), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                    ["doc_id", "lang_pred", "score"],
+                    [part.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()), lengths],
+                    ["doc_id", "lang_pred", "score", "n_chars"],
                 )
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {doc_id}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {doc_id}, lang_pred string, score double, n_chars long")
 
 
 def held_out() -> Column:
@@ -138,9 +146,31 @@ def run_identify_languages(spark, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def least_scores(found: DataFrame) -> DataFrame:
+    """The least score by language for texts of ``from_chars`` to under
+    ``to_chars`` (null: any more), learned from what labelled texts score.
+
+    Lengths are told apart by powers of two. One with few labelled texts takes
+    the limit of the next shorter; texts shorter than all of these have none."""
+    length = F.expr("shiftleft(1L, length(bin(n_chars)) - 1)")
+    limits = found.groupBy("lang_pred", length.alias("from_chars")).agg(
+        (F.percentile_approx("score", 0.01) * LEAST_SHARE).alias("least"), F.count("*").alias("n")
+    )
+    longer = F.lead("from_chars").over(Window.partitionBy("lang_pred").orderBy("from_chars"))
+    return limits.where(F.col("n") >= LEAST_TEXTS).select("lang_pred", "from_chars", longer.alias("to_chars"), "least")
+
+
 def keep_known_languages(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents written in a language that the labelled ones hold: those
-    without letters, or without any n-gram of a profile, go."""
-    found = identify_languages(docs, learn_profiles(docs.where(~held_out())))
-    rejected = found.where(F.col("score") <= 0).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    without letters go, and unlabelled ones that score far below labelled texts of the
+    nearest language and a similar length."""
+    learned = docs.where(~held_out())
+    profiles = learn_profiles(learned)
+    labelled = learned.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    limits = least_scores(identify_languages(sample_by_class(labelled, "doc_id", "lang", TEXTS_PER_LANGUAGE), profiles))
+    found, limits = identify_languages(docs, profiles).alias("f"), F.broadcast(limits).alias("l")
+    fits = F.expr("f.lang_pred = l.lang_pred and n_chars >= from_chars and (to_chars is null or n_chars < to_chars)")
+    rejected = found.join(limits, fits, "left").where("score <= 0 or score < least")
+    rejected = rejected.select(F.col("doc_id").alias("of"), (F.col("score") <= 0).alias("nothing_known"))
+    applies = (docs["doc_id"] == rejected["of"]) & (rejected["nothing_known"] | docs["lang"].isNull())
+    return docs.join(rejected, applies, "left_anti").select(*docs.columns)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fieldlog.llm.language_id import LanguageProfiles, identify_languages, keep_known_languages, learn_profiles, ngrams, run_identify_languages
 
 
@@ -36,6 +38,17 @@ def test_ngrams_and_places():
     assert profiles.predict("a a")[0] == "x"
 
 
+def test_unlearned_languages_go(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.count() == docs.count()
+    # Without labels German is not learned; its texts go, and no others.
+    unlabelled = docs.withColumn("label", docs["lang"]).withColumn("lang", F.when(docs["lang"] != "de", docs["lang"]))
+    rows = keep_known_languages(spark, unlabelled, "").groupBy("label").count().collect()
+    left, before = {r[0]: r[1] for r in rows}, {r[0]: r[1] for r in docs.groupBy("lang").count().collect()}
+    assert left.pop("de", 0) <= 0.1 * before.pop("de") and left == before
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, lang_pred string"
     rows = [(k, "the cat and the dog sat", "en", "") for k in range(6)] + [(k, "der hund und die katze", "de", "") for k in range(6, 12)]
