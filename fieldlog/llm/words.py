@@ -20,8 +20,15 @@ SLICE_BYTES = 6 << 20
 # Bytes hashed by one running sum; longer words are hashed one by one.
 BLOCK_BYTES = 1 << 18
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+def byte_table(codes: bytes) -> np.ndarray:
+    """For each byte, whether it is one of ``codes``."""
+    table = np.zeros(256, dtype=bool)
+    table[list(codes)] = True
+    return table
+
+
+_IS_SPACE = byte_table(b" \t\n\v\f\r")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -89,9 +96,10 @@ class Words:
         return mix(out + lengths.astype(np.uint64))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Words:
     """Find the words of each text; null counts as empty. ``lower`` turns A-Z
-    into a-z first and leaves all other characters as they are."""
+    into a-z first and leaves all other characters as they are. ``between``
+    marks the ASCII bytes that separate words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -100,7 +108,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - begin
     if lower:
         data = _LOWER[data]
-    solid = ~_IS_SPACE[data]
+    solid = ~between[data]
     inner = np.zeros(len(data) + 1, dtype=bool)  # a byte that goes on with the word before it
     inner[1:-1] = solid[1:] & solid[:-1]
     inner[offsets] = False
