@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from fieldlog.functions import clocks
 from fieldlog.operators import catalog, readings
 from fieldlog.operators.readings import LOGGER, WEATHER, UploadKind
-from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, number_in_order, write_scratch
+from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fan_out, number_in_order, scratch_path, write_scratch
+from fieldlog.sources.observation_files import write_observations
 from fieldlog.sources.tables import read_table
 
 # Request used when a caller names none: October 2024 through February 2025 at UTC-5.
@@ -198,11 +199,6 @@ def series_row_counts(extraction: Extraction) -> DataFrame:
     return extraction.series.select(*SERIES_COUNT_COLUMNS)
 
 
-def write_observations(observations: DataFrame, path: str, mode: str = "error") -> None:
-    """Write observations partitioned by series (never over an input path)."""
-    observations.write.mode(mode).partitionBy("series_id").parquet(path)
-
-
 def extract_weather_observations(uploads: DataFrame, series: DataFrame, sites: DataFrame, **kwargs) -> Extraction:
     """As :func:`extract_observations` for weather-station tables: the device
     clock is UTC and the arrival clock US/Pacific."""
@@ -248,13 +244,20 @@ def run_distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_assign_readings_to_series(spark: SparkSession, root: str) -> DataFrame:
-    return _extraction(spark, root).matched.select("series_id", "table_name", "column_name", "logger_time", "arrival", "value")
+    windows = run_series_windows(spark, root)
+    matched, _ = match_and_correct(read_table(spark, root, "logger_rows"), windows, *sensor_plan(windows, LOGGER), DEFAULT_START, DEFAULT_END)
+    return matched.select("series_id", "table_name", "column_name", "logger_time", "arrival", "value")
 
 
 def run_extract_observations(spark: SparkSession, root: str) -> DataFrame:
     return observations_table(_extraction(spark, root))
 
 
+def run_observation_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all observations clustered by series and time; which file holds what."""
+    return write_observations(run_extract_observations(spark, root), scratch_path(spark, "observations"))
+
+
 def run_extract_weather_observations(spark: SparkSession, root: str) -> DataFrame:
     ex = extract_weather_observations(read_table(spark, root, "weather_rows"), read_table(spark, root, "series"), read_table(spark, root, "sites"))
     return ex.observations.select(*[c for c in OBSERVATION_COLUMNS if c != "site_code"])

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from fieldlog.plans import compaction, extraction, maintenance, provisioning, retention
+from fieldlog.sources.observation_files import read_observations, write_observations
 from fieldlog.sources.tables import read_table
 
 
@@ -44,9 +47,28 @@ def test_catalog_jobs_write_snapshots(spark, small_dir, tmp_path):
     assert result["starts_filled"] + result["ends_set"] >= planned.where("updated").count()
 
 
-def test_observations_write_partitioned_by_series(spark, small_dir, tmp_path):
+def test_observation_files_follow_the_data(spark, small_dir, tmp_path):
     obs = extraction.run_extract_observations(spark, small_dir)
+    n = obs.count()
     path = str(tmp_path / "observations")
-    extraction.write_observations(obs, path)
-    assert any(name.startswith("series_id=") for name in os.listdir(path))
-    assert _same(spark, path, obs)
+    ranges = write_observations(obs.repartition(50), path, rows_per_file=n // 5).collect()
+    files = [name for _, _, names in os.walk(f"{path}/rows") for name in names if name.endswith(".parquet")]
+    assert len(files) == len(ranges) <= 6
+    assert sum(r.n_rows for r in ranges) == n
+    assert max(r.n_rows for r in ranges) < n / 2  # a large series spans files
+    assert _same(spark, f"{path}/rows", obs)
+
+    by_size = [r[0] for r in obs.groupBy("series_id").count().orderBy("count").collect()]
+    for series in (by_size[:1], by_size[-1:], [by_size[0], by_size[-1]], [-1], []):
+        found = read_observations(spark, path, series)
+        want = obs.where(F.col("series_id").isin(series))
+        assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+    smallest = read_observations(spark, path, by_size[:1])
+    assert len({r[0] for r in smallest.select(F.input_file_name()).collect()}) <= 2
+    start, end = (r for r in obs.agg(F.expr("percentile_approx(ts, 0.4)"), F.expr("percentile_approx(ts, 0.5)")).first())
+    assert read_observations(spark, path, start=start, end=end).count() == obs.where(F.col("ts").between(start, end)).count()
+
+
+def test_no_observations(spark, small_dir, tmp_path):
+    none = extraction.run_extract_observations(spark, small_dir).where("false")
+    assert write_observations(none, str(tmp_path / "none")).count() == 0
