@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    folder, files = _file_system(spark, path)
+    return files.exists(folder) and files.getFileStatus(folder).isDirectory()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, in order; none if there is no such folder."""
     folder, files = _file_system(spark, path)

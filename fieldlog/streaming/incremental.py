@@ -25,12 +25,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fieldlog import schemas
 from fieldlog.operators import catalog, payloads
 from fieldlog.plans import extraction
-from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from fieldlog.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, scratch_path
+from fieldlog.sources import folders
+from fieldlog.sources.tables import read_table, table_path
+from fieldlog.streaming.segments import MERGE_AT, SegmentedTable
 
 READING_KEY = ["series_id", "logger_time", "server_time", "value"]
 STORED_COLUMNS = READING_KEY + ["ts", "server_offset_s", "time_correction_s", "obs_date"]
@@ -52,12 +54,15 @@ class IncrementalExtraction:
     end: dt.datetime
     store_path: str
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    # Batches whose files are merged together; see fieldlog.streaming.segments.
+    merge_at: int = MERGE_AT
+
+    @property
+    def store(self) -> SegmentedTable:
+        return SegmentedTable(self.store_path, ["obs_date"], ["obs_date", "series_id"], self.merge_at)
 
     def read_store(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.store_path)
-        except AnalysisException:
-            return None
+        return self.store.read(spark)
 
     def batch_rows(self, batch: DataFrame) -> DataFrame:
         """Corrected, trimmed rows of one micro-batch, repeats within it removed."""
@@ -84,12 +89,7 @@ class IncrementalExtraction:
         try:
             dates = [r[0] for r in rows.select("obs_date").distinct().collect()]
             fresh = self.new_rows(rows, dates).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            # Range-partitioning on (date, series) gives each task a contiguous
-            # slice, so a batch spanning many days writes about one file per day
-            # instead of one per task and day; a busy day still spans tasks.
-            tasks = batch.sparkSession.sparkContext.defaultParallelism
-            fresh = fresh.repartitionByRange(tasks, "obs_date", "series_id")
-            fresh.write.mode("append").partitionBy("obs_date").parquet(self.store_path)
+            self.store.append(fresh, batch_id)
         finally:
             rows.unpersist()
         return dates
@@ -160,6 +160,7 @@ def start_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         job.append_batch(batch, batch_id)
+        job.store.merge(spark, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -197,17 +198,21 @@ class IncrementalDocuments:
     def _first_values_path(self) -> str:
         return self.first_values_path or f"{self.documents_path.rstrip('/')}-first-values"
 
-    def read_documents(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.documents_path)
-        except AnalysisException:
-            return None
+    @property
+    def document_store(self) -> SegmentedTable:
+        return SegmentedTable(self.documents_path, merge_at=self.rows.merge_at)
+
+    @property
+    def first_values(self) -> SegmentedTable:
+        return SegmentedTable(self._first_values_path(), merge_at=self.rows.merge_at)
 
     def read_first_values(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.parquet(self._first_values_path())
-        except AnalysisException:
-            return spark.createDataFrame([], "series_id long, first_batch long")
+        known = self.first_values.read(spark)
+        return known if known is not None else spark.createDataFrame([], "series_id long, first_batch long")
+
+    def merge(self, spark: SparkSession, batch_id: int) -> None:
+        for table in (self.rows.store, self.document_store, self.first_values):
+            table.merge(spark, batch_id)
 
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -225,7 +230,7 @@ class IncrementalDocuments:
             .join(known, "series_id", "left_anti")
             .withColumn("first_batch", F.lit(batch_id).cast("long"))
         )
-        first.write.mode("append").parquet(self._first_values_path())
+        self.first_values.append(first, batch_id)
         valued = bounded_broadcast(self.read_first_values(spark), self.rows.max_broadcast_rows)
         awakened = valued.where(F.col("first_batch") == batch_id).select("series_id")
 
@@ -247,13 +252,13 @@ class IncrementalDocuments:
             versions = touched.join(docs, DOC_KEY, "left").select(
                 *DOC_KEY, "n_values", "document", F.lit(batch_id).cast("long").alias("batch_id")
             )
-            versions.write.mode("append").parquet(self.documents_path)
+            self.document_store.append(versions, batch_id)
         finally:
             touched.unpersist()
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Current documents: the latest version per key, removed keys dropped."""
-        docs = self.read_documents(spark)
+        docs = self.document_store.read(spark)
         if docs is None:
             return spark.createDataFrame([], "portal_token string, feature_guid string, ts timestamp, n_values long, document string")
         latest = docs.groupBy(*DOC_KEY).agg(F.max(F.struct("batch_id", "n_values", "document")).alias("v"))
@@ -270,39 +275,39 @@ def start_document_stream(
     file_pattern: str | None = None,
 ):
     reader = _upload_reader(spark, max_files_per_trigger, file_pattern)
-    writer = reader.parquet(uploads_path).writeStream.foreachBatch(job.append_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job.append_batch(batch, batch_id)
+        job.merge(batch.sparkSession, batch_id)
 
-def _uploads_stream_path(root: str) -> str:
-    return root.rstrip("/")
+    writer = reader.parquet(uploads_path).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-# A file stream reads a folder; the uploads are the files with this name.
-UPLOADS_FILE_PATTERN = "logger_rows*.parquet"
+def uploads_source(spark: SparkSession, root: str) -> dict:
+    """Where a stream finds the uploads under ``root``. A file stream reads a
+    folder: the table itself if it is one, else the folder that holds its file."""
+    table = table_path(root, "logger_rows")
+    if folders.is_folder(spark, table):
+        return {"uploads_path": table}
+    return {"uploads_path": root.rstrip("/"), "file_pattern": "logger_rows.parquet"}
 
 
 def run_incremental_observations(spark: SparkSession, root: str) -> DataFrame:
     """Consume the uploads as a stream into a fresh store and return the
     resulting observations."""
-    from fieldlog.sources.tables import read_table
-    from fieldlog.session import scratch_path
-
     work = scratch_path(spark, "incremental-observations")
     job = plan_incremental(read_table(spark, root, "series"), read_table(spark, root, "sites"), f"{work}/store")
-    start_stream(spark, _uploads_stream_path(root), job, f"{work}/checkpoint", file_pattern=UPLOADS_FILE_PATTERN).awaitTermination()
+    start_stream(spark, job=job, checkpoint_path=f"{work}/checkpoint", **uploads_source(spark, root)).awaitTermination()
     return job.observations(spark).select(
         "series_id", "site_id", "table_name", "column_name", "archive_series_id", "ts", "value", "server_offset_s", "time_correction_s", "n_values"
     )
 
 
 def run_incremental_site_documents(spark: SparkSession, root: str) -> DataFrame:
-    from fieldlog.sources.tables import read_table
-    from fieldlog.session import scratch_path
-
     work = scratch_path(spark, "incremental-documents")
     rows = plan_incremental(read_table(spark, root, "series"), read_table(spark, root, "sites"), f"{work}/store", required="series_guid")
     job = IncrementalDocuments(rows=rows, documents_path=f"{work}/documents")
-    start_document_stream(spark, _uploads_stream_path(root), job, f"{work}/checkpoint", file_pattern=UPLOADS_FILE_PATTERN).awaitTermination()
+    start_document_stream(spark, job=job, checkpoint_path=f"{work}/checkpoint", **uploads_source(spark, root)).awaitTermination()
     return job.documents(spark)

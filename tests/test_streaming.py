@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlog.plans import extraction, portal
 from fieldlog.sources.tables import read_table
 from fieldlog.streaming import incremental as inc
+from fieldlog.streaming.segments import SegmentedTable
 
 
 def _split_uploads(spark, tables, parts):
@@ -92,3 +93,54 @@ def test_replayed_document_batch_changes_nothing(spark, small_dir):
     assert sorted(job.documents(spark).collect()) == first
     want = sorted(portal.run_site_json_payloads(spark, small_dir).collect())
     assert [tuple(r) for r in first] == [tuple(r) for r in want]
+
+
+def _same(got, want):
+    want = want.select(*got.columns)
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_that_are_folders(spark, small_dir, tmp_path):
+    for name in ("logger_rows", "series", "sites"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = extraction.run_extract_observations(spark, small_dir)
+    assert want.count() > 0
+    for folder in (str(tmp_path), small_dir):
+        assert _same(inc.run_incremental_observations(spark, folder), want)
+    want = portal.run_site_json_payloads(spark, small_dir)
+    assert want.count() > 0
+    got = inc.run_incremental_site_documents(spark, str(tmp_path))
+    assert _same(got, want)
+
+
+def test_merged_segments_replace_those_they_cover(spark, tmp_path):
+    table = SegmentedTable(str(tmp_path / "t"), ["day"], ["day", "x"], merge_at=3)
+    readers, merges = [], 0
+    for batch in range(30):
+        table.append(spark.createDataFrame([(batch, batch % 2), (-batch, 0)], "x int, day int"), batch)
+        before = sorted(tuple(r) for r in table.read(spark).collect())
+        readers.append((table.read(spark), 2 * batch + 2))
+        merges += table.merge(spark, batch)
+        assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+        live, _ = table._segments(spark)
+        assert len(live) <= 2 * 4 and len(table.read(spark).inputFiles()) <= 6 * len(live)
+    assert merges == 10
+    assert all(frame.count() == n for frame, n in readers)  # frames made before a merge still work
+    assert len(table.superseded(spark)) >= 27
+    # A merge that broke off is not read, and the next try is not in its way.
+    (tmp_path / "t" / "segment=0000000027-0000000032-0").mkdir()
+    assert table.read(spark).count() == 60
+
+
+def test_stream_with_merges_equals_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="fieldlog-merge-work-")
+    series, sites = read_table(spark, small_dir, "series"), read_table(spark, small_dir, "sites")
+    rows = inc.plan_incremental(series, sites, f"{work}/store", required="series_guid")
+    rows.merge_at = 2
+    job = inc.IncrementalDocuments(rows=rows, documents_path=f"{work}/docs")
+    inbox = tempfile.mkdtemp(prefix="fieldlog-merge-in-")
+    _feed(_split_uploads(spark, small_dir, 5), inbox)
+    inc.start_document_stream(spark, inbox, job, f"{work}/ckpt", max_files_per_trigger=1).awaitTermination()
+    assert job.document_store.superseded(spark)
+    want = portal.run_site_json_payloads(spark, small_dir)
+    assert _same(job.documents(spark), want)
