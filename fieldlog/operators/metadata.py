@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlog.functions.clocks import wall_micros
 from fieldlog.functions.xml_attrs import xml_root_attributes
 from fieldlog.session import bounded_broadcast, fan_out
 
@@ -114,7 +115,8 @@ def duplicate_key(annotations: DataFrame) -> Column:
     key = F.struct(
         F.col("archive_series_id"),
         F.col("type_name"),
-        F.col("date_applied"),
+        # JSON would keep no more than milliseconds.
+        wall_micros(F.col("date_applied")).alias("date_applied"),
         text_attrs.alias("attrs"),
         *numeric,
     )
@@ -325,7 +327,9 @@ def cleaned_metadata(meta: DataFrame, delete_set: DataFrame, rewrites: DataFrame
 
 
 def change_set(delete_set: DataFrame, rewrites: DataFrame) -> DataFrame:
-    """Deletes and range updates as one keyed change table."""
+    """Deletes and range updates as one keyed change table. An annotation that
+    is deleted is not updated as well."""
+    rewrites = rewrites.join(delete_set.select("meta_id"), "meta_id", "left_anti")
     deletes = delete_set.select(
         "meta_id",
         F.lit("delete").alias("action"),
@@ -337,3 +341,11 @@ def change_set(delete_set: DataFrame, rewrites: DataFrame) -> DataFrame:
     updates = rewrites.select("meta_id", F.lit("update").alias("action"), F.lit(None).cast("string").alias("reason"), "new_start", "new_end", "new_blob")
     return deletes.unionByName(updates)
 
+
+def row_changes(meta: DataFrame, changes: DataFrame) -> DataFrame:
+    """A change set as whole rows with an ``action``, one for each annotation."""
+    new = changes.dropDuplicates(["meta_id"]).select("meta_id", "action", "new_start", "new_end", "new_blob")
+    rows = meta.dropDuplicates(["meta_id"]).join(new, "meta_id").withColumns(
+        {"start_time": F.col("new_start"), "end_time": F.col("new_end"), "xml_blob": F.col("new_blob")}
+    )
+    return rows.select(*meta.columns, "action")

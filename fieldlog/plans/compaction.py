@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlog.operators import metadata as md
-from fieldlog.session import write_scratch
+from fieldlog.session import scratch_path, write_scratch
+from fieldlog.sources.keyed_table import KeyedTable
 from fieldlog.sources.snapshots import write_snapshot
 from fieldlog.sources.tables import read_table
 
@@ -130,6 +131,15 @@ def run_compact_metadata(spark: SparkSession, root: str) -> DataFrame:
     return _job(spark, root).cleaned
 
 
+def run_apply_metadata_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the compaction's change set to a keyed copy of the annotations,
+    rewriting only the buckets that hold changed ones."""
+    meta = read_table(spark, root, "metadata")
+    table = KeyedTable.create(meta, scratch_path(spark, "keyed-annotations"), ["meta_id"], buckets=16)
+    table.apply(write_scratch(md.row_changes(meta, _job(spark, root).changes), "annotation-changes"))
+    return table.read()
+
+
 def run_junk_notes(spark: SparkSession, root: str) -> DataFrame:
     return md.junk_notes(_clean(spark, root))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlog import schemas
+from fieldlog.sources import folders
 
 
 def table_path(root: str, name: str) -> str:
@@ -70,27 +73,19 @@ def scan_logger_column(logger: DataFrame, column: str, start=None, end=None) ->
     return logger.where(cond).select("table_name", "logger_time", "server_time", F.col(column).alias("value"))
 
 
-def scan_logger_fleet(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """Read one file set per logger table and stack them by name.
+def scan_logger_fleet(spark: SparkSession, root: str, loggers: list[str]) -> DataFrame:
+    """The uploads of many loggers as one scan.
 
-    ``tables`` maps a logger table name to its location. Sensors a table lacks
-    become null columns, so every table fits the fleet schema.
-    """
-    frames = []
-    for name, path in sorted(tables.items()):
-        df = spark.read.format(fmt).load(path)
-        if "table_name" not in df.columns:
-            df = df.withColumn("table_name", F.lit(name))
-        frames.append(df)
-    if not frames:
+    ``root`` holds a folder ``table_name=<logger>`` for each logger, as the
+    loaders write them. Only folders of the named loggers are listed and read; a
+    logger without a folder has no rows, and a sensor that its files lack is
+    null."""
+    held = {unquote(name.partition("=")[2]): name for name in folders.list_names(spark, root) if name.startswith("table_name=")}
+    paths = [f"{root.rstrip('/')}/{held[logger]}" for logger in sorted(set(loggers) & held.keys())]
+    if not paths:
         return spark.createDataFrame([], schemas.LOGGER_ROWS)
-    fleet = frames[0]
-    for df in frames[1:]:
-        fleet = fleet.unionByName(df, allowMissingColumns=True)
-    for field in schemas.LOGGER_ROWS.fields:
-        if field.name not in fleet.columns:
-            fleet = fleet.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return fleet.select(*[F.col(f.name).cast(f.dataType) for f in schemas.LOGGER_ROWS.fields])
+    rows = spark.read.schema(schemas.LOGGER_ROWS).option("basePath", root).parquet(*paths)
+    return rows.select(*schemas.LOGGER_ROWS.names)
 
 
 def read_id_map_csv(spark: SparkSession, path: str) -> DataFrame:

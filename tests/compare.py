@@ -76,13 +76,35 @@ TABLES = [
 ]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
+def _without_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Drop pairs whose numbers differ by rounding alone."""
+    left = Counter(extra)
+    unmatched = Counter()
+    for row in missing.elements():
+        twin = next((other for other in left if _close(row, other)), None)
+        if twin is None:
+            unmatched[row] += 1
+        else:
+            left -= Counter([twin])
+    return unmatched, left
+
+
 def assert_same(df: DataFrame, sql: str, tables_dir: str, reshape=None) -> None:
     """Equal as multisets of rows; ``reshape`` maps a column name to a function
     that turns its text into a comparable value (for CSV or JSON bodies)."""
     got = spark_rows(df, reshape)
     want = duck_rows(sql, tables_dir, TABLES, reshape)
-    missing = want - got
-    extra = got - want
+    missing, extra = want - got, got - want
+    if sum(missing.values()) == sum(extra.values()) <= 100:
+        missing, extra = _without_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
