@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlog.llm.components import components
@@ -131,11 +131,20 @@ def _differing_bits(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
     return np.add.reduceat(np.bitwise_count(folded(x, size_x) ^ folded(y, size_y)).astype(np.int64), begins)
 
 
-def _pairs(met: DataFrame, one: str, n_one: str, other: str, n_other: str, percent: int) -> DataFrame:
-    """Each pair once, smaller node first, without those whose sizes alone rule
-    a link out; ``n_nodes`` is that of the rarest shingle they met at."""
-    met = met.where(F.least(n_one, n_other) * 100 >= F.greatest(n_one, n_other) * percent)
-    ends = [F.struct(F.col(node).alias("node"), F.col(n).alias("n")) for node, n in ((one, n_one), (other, n_other))]
+def _need(n_x: str, n_y: str, percent: int) -> Column:
+    """The common shingles that two sets of these sizes must have to be linked."""
+    return F.ceil((F.col(n_x) + F.col(n_y)) * percent / F.lit(100 + percent))
+
+
+def _pairs(met: DataFrame, one: str, other: str, percent: int) -> DataFrame:
+    """Each pair once, smaller node first; ``n_nodes`` is that of the rarest
+    shingle they met at.
+
+    Linked sets have enough shingles left from the first one they share, so
+    meetings further along either set, and with them many pairs, don't count."""
+    enough = F.least(f"left_{one}", f"left_{other}") >= _need(f"n_{one}", f"n_{other}", percent)
+    met = met.where(enough)
+    ends = [F.struct(F.col(end).alias("node"), F.col(f"n_{end}").alias("n")) for end in (one, other)]
     met = met.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"), "n_nodes")
     met = met.groupBy("x.node", "y.node", "x.n", "y.n").agg(F.min("n_nodes"))
     return met.toDF("x", "y", "n_x", "n_y", "n_nodes")
@@ -147,7 +156,7 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     shingles that the pair must have, and ``differing`` bits."""
     maps = classes.select("node", "bits")
     both = pairs.join(maps.toDF("x", "bits_x"), "x").join(maps.toDF("y", "bits_y"), "y")
-    need = F.ceil((F.col("n_x") + F.col("n_y")) * percent / F.lit(100 + percent))
+    need = _need("n_x", "n_y", percent)
     both = both.select("x", "y", need.alias("need"), "n_nodes", (F.col("n_x") + F.col("n_y") - 2 * need).alias("most"), "bits_x", "bits_y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,32 +242,38 @@ def similar_documents(
     classes = write_scratch(classes.select("key_a", "key_b", "node", "n_copies", "set.*"), "shingle-classes")
 
     first = filled.select("doc_id", "n_shingles", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
-    rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
+    rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    rows = rows.withColumn("left", F.col("n") - F.col("place")).drop("place")
     # Two hubs of each shingle, which differ from one shingle of a group to the next.
     mask = F.xxhash64("shingle").bitwiseAND(F.lit((1 << 20) - 1))
-    hidden = F.struct(F.col("node").bitwiseXOR(mask).alias("node"), "n")
+    hidden = F.struct(F.col("node").bitwiseXOR(mask).alias("node"), "n", "left")
     shared = rows.groupBy("shingle").agg(
         F.min(hidden).alias("low"), F.max(hidden).alias("high"), F.count(F.lit(1)).alias("n_nodes")
     )
     shared = shared.where("low <> high")
     met = write_scratch(rows.join(shared, "shingle"), "shared-shingles")
-    hubs = met.select("node", "n", "n_nodes", "shingle", F.explode(F.array("low", "high")).alias("hub"))
-    hubs = hubs.select("node", "n", "n_nodes", F.col("hub.node").bitwiseXOR(mask).alias("hub"), F.col("hub.n").alias("n_hub"))
-    hubs = _pairs(hubs.where("node <> hub"), "node", "n", "hub", "n_hub", percent)
+    hubs = met.select("node", "n", "left", "n_nodes", "shingle", F.explode(F.array("low", "high")).alias("hub"))
+    hubs = hubs.select(
+        F.col("node").alias("one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"), "n_nodes",
+        F.col("hub.node").bitwiseXOR(mask).alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.left").alias("left_hub"),
+    )
+    hubs = _pairs(hubs.where("one <> hub"), "one", "hub", percent)
     hubs = write_scratch(_possible(hubs, classes, percent), "possible-pairs")
     links = components(_linked(_few_partners(hubs), docs, shingle_words))
 
     # Two hubs of a shingle meet all others, so up to three classes have met in full.
-    apart = met.where("n_nodes > 3").select("node", "n", "n_nodes", "shingle")
-    apart = apart.join(links, "node", "left").select("node", "n", "n_nodes", "shingle", F.coalesce("component", "node").alias("component"))
+    apart = met.where("n_nodes > 3").select("node", "n", "left", "n_nodes", "shingle")
+    apart = apart.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = write_scratch(apart, "apart-classes")
     # Most classes of a shingle are in one component by now; only the others look for partners.
     main = apart.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("top"))
     main = main.where("low <> top").select("shingle", "main")
     outside = apart.join(main, "shingle").where("component <> main")
-    outside = outside.select("shingle", "main", F.col("node").alias("one"), F.col("n").alias("n_one"), F.col("component").alias("component_one"))
-    rest = outside.join(apart, "shingle").where("component <> component_one and (component = main or node > one)")
-    rest = _pairs(rest, "node", "n", "one", "n_one", percent)
+    ends = ["node", "n", "left", "component"]
+    outside = outside.select("shingle", "main", *[F.col(c).alias(f"{c}_one".removeprefix("node_")) for c in ends])
+    other = apart.select("shingle", "n_nodes", *[F.col(c).alias(f"{c}_other".removeprefix("node_")) for c in ends])
+    rest = outside.join(other, "shingle").where("component_other <> component_one and (component_other = main or other > one)")
+    rest = _pairs(rest, "one", "other", percent)
     more = _linked(_possible(rest, classes, percent), docs, shingle_words)
     groups = components(links.toDF("a", "b").union(more)).withColumnRenamed("node", "of")
 
