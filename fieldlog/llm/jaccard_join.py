@@ -7,7 +7,7 @@ come last in the order, so common phrases bring few documents together. For
 the pairs that meet, the order is cut into fragments, the common shingles of a
 pair are counted in each fragment apart, and the counts are summed.
 
-Documents with equal sets are one class from the start. Classes first meet two
+Documents with equal sets are one class from the start. Classes first meet a few
 others of each shingle they share, which links nearly all of a large group;
 only classes that are still apart then meet each other. So a group of copies
 never yields all its pairs, yet no link between two components is missed.
@@ -41,6 +41,9 @@ COMMON_SHINGLES = 200_000
 BITMAP_LONGS = 8
 BITS_PER_SHINGLE = 4
 FRAGMENT_BITS = 3
+# Pairs of classes that meet all others of a shingle first. More of them leave
+# fewer classes apart, whatever the number the result is the same.
+HUB_PAIRS = 6
 
 PREFIX_SCHEMA = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>, bits array<long>"
 FRAGMENT_SCHEMA = "node long, key_a long, fragment int, shingles array<long>"
@@ -172,7 +175,7 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _few_partners(pairs: DataFrame) -> DataFrame:
     """Of pairs that meet in large groups only, keep each class's smallest,
     largest and closest partner. The others are met later if still apart."""
-    large = pairs.where("n_nodes > 3")
+    large = pairs.where(F.col("n_nodes") > 3)
     both = large.select("x", "y", "differing").union(large.select("y", "x", "differing"))
     best = both.groupBy("x").agg(F.min("y").alias("a"), F.max("y").alias("b"), F.min(F.struct("differing", "y")).alias("c"))
     best = best.select(F.col("x").alias("node"), F.explode(F.array("a", "b", "c.y")).alias("other"))
@@ -244,18 +247,18 @@ def similar_documents(
     first = filled.select("doc_id", "n_shingles", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
     rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     rows = rows.withColumn("left", F.col("n") - F.col("place")).drop("place")
-    # Two hubs of each shingle, which differ from one shingle of a group to the next.
-    mask = F.xxhash64("shingle").bitwiseAND(F.lit((1 << 20) - 1))
-    hidden = F.struct(F.col("node").bitwiseXOR(mask).alias("node"), "n", "left")
-    shared = rows.groupBy("shingle").agg(
-        F.min(hidden).alias("low"), F.max(hidden).alias("high"), F.count(F.lit(1)).alias("n_nodes")
-    )
-    shared = shared.where("low <> high")
+    # Hubs of each shingle, which differ from one shingle of a group to the next.
+    hubs = []
+    for turn in range(HUB_PAIRS):
+        order = F.struct(F.xxhash64("node", "shingle", F.lit(turn)), "node", "n", "left")
+        hubs += [F.min(order), F.max(order)]
+    shared = rows.groupBy("shingle").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.count(F.lit(1)).alias("n_nodes"))
+    shared = shared.where("n_nodes > 1")
     met = write_scratch(rows.join(shared, "shingle"), "shared-shingles")
-    hubs = met.select("node", "n", "left", "n_nodes", "shingle", F.explode(F.array("low", "high")).alias("hub"))
+    hubs = met.select("node", "n", "left", "n_nodes", F.explode("hubs").alias("hub"))
     hubs = hubs.select(
         F.col("node").alias("one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"), "n_nodes",
-        F.col("hub.node").bitwiseXOR(mask).alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.left").alias("left_hub"),
+        F.col("hub.node").alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.left").alias("left_hub"),
     )
     hubs = _pairs(hubs.where("one <> hub"), "one", "hub", percent)
     hubs = write_scratch(_possible(hubs, classes, percent), "possible-pairs")
