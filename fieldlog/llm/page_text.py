@@ -10,6 +10,7 @@ choice contradicts that of an ancestor.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -27,12 +28,17 @@ TRAINING_PAGES = 1_200
 # Begins every word of the article in a labelled layout.
 _MARK = "\ue000"
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?/][^>]*>?|[^<]+|<", re.S)
+# A page that ends inside a tag ends with it; a quote that nothing closes is a
+# character. No part is read in two ways, so time grows with the length alone.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*+>?|[^<]++|<""", re.S
+)
 _ATTRIBUTES = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _RAW = frozenset("script style noscript template iframe svg math object select textarea title head".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that starts ends open ones of these kinds, up to the given border.
+_LINE_ENDS = frozenset(("br", "hr"))
 _CLOSES = {"li": ("li", {"ul", "ol"}), "dt": ("dt dd", {"dl"}), "dd": ("dt dd", {"dl"}), "tr": ("tr td th", {"table"}), "td": ("td th", {"tr"}), "th": ("td th", {"tr"})}
 
 _TAG_KINDS = ("article main", "nav menu", "header", "footer", "aside", "form button label fieldset", "p", "h1 h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tr td th tbody", "blockquote pre figure figcaption", "section", "div", "body html")
@@ -70,6 +76,20 @@ def _flags(tag: str, attributes: str) -> tuple[float, ...]:
     return tuple(flags)
 
 
+# Elements that change what an ending like those of _CLOSES would reach.
+_LISTED = frozenset(tag for closed, border in _CLOSES.values() for tag in (*closed.split(), *border))
+
+
+def _outermost(tag: str, node: int, above: dict[str, int]) -> dict[str, int]:
+    """For each tag of ``_CLOSES``, the outermost open element within its border
+    that it would end, once ``node`` is open."""
+    out = {}
+    for starts, (closed, border) in _CLOSES.items():
+        if tag not in border and (starts in above or tag in closed.split()):
+            out[starts] = above.get(starts, node)
+    return out
+
+
 class Page:
     """The block elements of a page and its text in order.
 
@@ -82,6 +102,17 @@ class Page:
         self.texts: list[tuple[int, int, str]] = []
         self.links: list[int] = [0]
         node, block, at, linked = 0, 0, 0, False
+        open_tags: Counter = Counter()
+        ends: list[dict[str, int]] = [{}]
+
+        def leave(node: int, last: int) -> int:
+            """Close elements from ``node`` up to ``last``; each is closed once."""
+            above = self.parents[last]
+            while node != above:
+                open_tags[tags[node]] -= 1
+                node = self.parents[node]
+            return above
+
         while match := _TOKEN.match(html, at):
             at = match.end()
             tag = (match[2] or "").lower()
@@ -102,29 +133,28 @@ class Page:
             elif tag in _INLINE:
                 linked = not match[1] if tag == "a" else linked
             elif match[1]:
-                up = node
-                while up > 0 and tags[up] != tag:
-                    up = self.parents[up]
-                if up > 0:
-                    node = self.parents[up]
+                if open_tags[tag]:
+                    last = node
+                    while tags[last] != tag:
+                        last = self.parents[last]
+                    node = leave(node, last)
                 block, linked = block + 1, False
+            elif tag in _EMPTY:
+                block += tag in _LINE_ENDS
             else:
                 block += 1
-                if tag in _EMPTY or tag in ("html", "body"):
+                if tag in ("html", "body"):
                     continue
                 if tags[node] == "p":
-                    node = self.parents[node]
-                if tag in _CLOSES:
-                    closed, border = _CLOSES[tag]
-                    up = node
-                    while up > 0 and tags[up] not in border:
-                        if tags[up] in closed.split():
-                            node = self.parents[up]
-                        up = self.parents[up]
+                    node = leave(node, node)
+                if tag in ends[node]:
+                    node = leave(node, ends[node][tag])
                 self.parents.append(node)
                 self.flags.append(_flags(tag, match[3]))
                 self.links.append(0)
                 tags.append(tag)
+                open_tags[tag] += 1
+                ends.append(_outermost(tag, len(ends), ends[node]) if tag in _LISTED else ends[node])
                 node, linked = len(tags) - 1, False
 
     def features(self) -> np.ndarray:
