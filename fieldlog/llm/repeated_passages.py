@@ -152,7 +152,9 @@ def _cover(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *new], ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS, carried: list[str] | None = None
+) -> DataFrame:
     """Remove each word covered by a window of ``window`` words whose word
     sequence also starts in a document with a smaller doc_id.
 
@@ -161,19 +163,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
     row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the kept
     words joined by one space (empty for a null or empty text). Rows with a
     null doc_id keep all their words and make no other document lose any; rows
-    that share a doc_id never count against each other.
+    that share a doc_id never count against each other. The columns named in
+    ``carried`` follow, as ``carried_0`` and so on.
     """
-    docs = docs.select("doc_id", "text")
-    repeated = _repeated_windows(docs.where("doc_id is not null"), window, anchor)
+    extra = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carried or []) if c != "text"]
+    repeated = _repeated_windows(docs.select("doc_id", "text").where("doc_id is not null"), window, anchor)
+    names = ["text" if c == "text" else f"carried_{i}" for i, c in enumerate(carried or [])]
+    types = "".join(f", carried_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(carried or []))
+    docs = docs.select("doc_id", "text", *extra)
     passages = repeated.groupBy("doc_id").agg(F.collect_set("first_word").alias("passages"))
     joined = docs.join(passages, "doc_id", "left")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", AUTOMATON_BYTES):
-                yield _cover(part, window)
+                out = _cover(part, window)
+                columns = [part.column(name) for name in names]
+                yield pa.RecordBatch.from_arrays([*out.columns, *columns], [*out.schema.names, *[f"carried_{i}" for i in range(len(names))]])
 
-    return joined.mapInArrow(cover, "doc_id long, n_words long, n_removed long, kept_text string")
+    return joined.mapInArrow(cover, f"doc_id long, n_words long, n_removed long, kept_text string{types}")
 
 
 def run_remove_repeated_passages(spark, tables_dir: str) -> DataFrame:
@@ -185,9 +193,12 @@ def run_remove_repeated_passages(spark, tables_dir: str) -> DataFrame:
 def drop_repeated_passages(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace each text by what no earlier document holds; documents that lose
     all their words go."""
-    kept = remove_repeated_passages(docs).where("n_removed > 0").select(F.col("doc_id").alias("of"), "kept_text")
-    joined = docs.join(kept, docs["doc_id"] == kept["of"], "left").where("kept_text is null or kept_text <> ''")
-    changed = {"text": F.coalesce("kept_text", "text")}
+    others = [c for c in docs.columns if c != "doc_id"]
+    # The other columns go along, so texts are shuffled once.
+    kept = remove_repeated_passages(docs, carried=others).where("n_removed = 0 or kept_text <> ''")
+    now = {c: F.col(f"carried_{i}") for i, c in enumerate(others)} | {"doc_id": F.col("doc_id")}
+    changed = F.col("n_removed") > 0
+    now["text"] = F.when(changed, F.col("kept_text")).otherwise(now["text"])
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text")).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns(changed).select(*docs.columns)
+        now["n_chars"] = F.when(changed, F.length("kept_text")).otherwise(now["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[now[c].alias(c) for c in docs.columns])

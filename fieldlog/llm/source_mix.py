@@ -19,6 +19,7 @@ from fieldlog.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
+TRAINING_BLOCK_WORDS = 2048
 BLOCK_WORDS = 32
 SHARD_WORDS = 8_000_000
 # Parts of a source whose words are numbered apart, so no task numbers a whole one.
@@ -179,6 +180,6 @@ def run_source_mix(spark, tables_dir: str) -> DataFrame:
 
 
 def mixed_text(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The text of the default mix, in stretches that follow each other by
-    ``shard`` and ``slot``."""
-    return SourceMix(docs, with_text=True).blocks
+    """The text of the mix in blocks of training length, as stretches that follow
+    each other by ``shard`` and ``slot``."""
+    return SourceMix(docs, block_words=TRAINING_BLOCK_WORDS, with_text=True).blocks
