@@ -27,11 +27,12 @@ EARLIEST_DEVICE_TIME = dt.datetime(2000, 1, 1, 5, 0, tzinfo=dt.timezone.utc)
 PERCENTILE_ACCURACY = 10000
 
 
-def logger_arrival_extent(uploads: DataFrame) -> DataFrame:
-    """First and last arrival wall time and upload count per logger table."""
+def logger_arrival_extent(uploads: DataFrame, *by: str) -> DataFrame:
+    """First and last arrival wall time and upload count per logger table (and
+    the columns ``by``)."""
     return (
         uploads.where(F.col("server_time").isNotNull())
-        .groupBy("table_name")
+        .groupBy("table_name", *by)
         .agg(F.min("server_time").alias("first_arrival"), F.max("server_time").alias("last_arrival"), F.count(F.lit(1)).alias("n_uploads"))
     )
 

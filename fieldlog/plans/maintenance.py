@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from fieldlog.functions import clocks
 from fieldlog.operators import extents
 from fieldlog.plans import extraction
+from fieldlog.session import scratch_path
+from fieldlog.sources.loaders import read_logger_rows, write_load
 from fieldlog.sources.snapshots import write_snapshot
-from fieldlog.sources.tables import read_table
+from fieldlog.sources.tables import read_table, table_path
+from fieldlog.sources.upload_extents import refresh_arrival_extents
 
 # Default run time of date maintenance, wall time at UTC-5.
 DEFAULT_NOW_WALL = dt.datetime(2025, 4, 1, 0, 0)
@@ -25,7 +28,11 @@ STALE_DAYS = 14
 def series_dates(series: DataFrame, uploads: DataFrame, now_wall: dt.datetime = DEFAULT_NOW_WALL, days: int = STALE_DAYS) -> DataFrame:
     """Whole catalog with missing starts filled and stale open deployments
     closed; ``updated`` marks changed rows."""
-    ext = extents.logger_arrival_extent(uploads)
+    return dates_from_extents(series, extents.logger_arrival_extent(uploads), now_wall, days)
+
+
+def dates_from_extents(series: DataFrame, ext: DataFrame, now_wall: dt.datetime = DEFAULT_NOW_WALL, days: int = STALE_DAYS) -> DataFrame:
+    """:func:`series_dates` from arrival extents that are known already."""
     starts = extents.infer_series_start(series, ext)
     ends = extents.close_stale_series(series, ext, now_wall, days)
     return extents.update_series_dates(series, starts, ends)
@@ -63,6 +70,14 @@ def run_update_series_dates(spark: SparkSession, root: str) -> DataFrame:
     return series_dates(read_table(spark, root, "series"), read_table(spark, root, "logger_rows"))
 
 
+def run_refresh_series_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Load the uploads into folders by logger and day, summarize the new files,
+    and update the catalog's dates from the summaries."""
+    written = write_load(read_logger_rows(spark, table_path(root, "logger_rows")), scratch_path(spark, "uploads"), "logger_rows")
+    ext = refresh_arrival_extents(spark, written["logger_rows"], scratch_path(spark, "arrival-extents"))
+    return dates_from_extents(read_table(spark, root, "series"), ext)
+
+
 def run_clock_offset_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return extents.clock_offset_quantiles(read_table(spark, root, "logger_rows"))
 
