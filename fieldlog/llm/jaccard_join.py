@@ -172,6 +172,19 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "x long, y long, need long, n_nodes long, differing long")
 
 
+def _hubs(met: DataFrame) -> DataFrame:
+    """A few classes of each shingle, which differ from one shingle of a group
+    to the next; two are enough where no more than three meet."""
+    ends = []
+    for turn in range(HUB_PAIRS):
+        order = F.struct(F.xxhash64("node", "shingle", F.lit(turn)), "node", "n", "left")
+        order = F.when(F.col("n_nodes") > 3, order) if turn else order
+        ends += [F.min(order), F.max(order)]
+    hubs = met.groupBy("shingle").agg(F.array_compact(F.array(*ends)).alias("hubs"))
+    hubs = hubs.select("shingle", F.explode(F.array_distinct("hubs")).alias("hub"))
+    return hubs.select("shingle", F.col("hub.node").alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.left").alias("left_hub"))
+
+
 def _few_partners(pairs: DataFrame) -> DataFrame:
     """Of pairs that meet in large groups only, keep each class's smallest,
     largest and closest partner. The others are met later if still apart."""
@@ -247,19 +260,10 @@ def similar_documents(
     first = filled.select("doc_id", "n_shingles", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
     rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     rows = rows.withColumn("left", F.col("n") - F.col("place")).drop("place")
-    # Hubs of each shingle, which differ from one shingle of a group to the next.
-    hubs = []
-    for turn in range(HUB_PAIRS):
-        order = F.struct(F.xxhash64("node", "shingle", F.lit(turn)), "node", "n", "left")
-        hubs += [F.min(order), F.max(order)]
-    shared = rows.groupBy("shingle").agg(F.array_distinct(F.array(*hubs)).alias("hubs"), F.count(F.lit(1)).alias("n_nodes"))
-    shared = shared.where("n_nodes > 1")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_nodes")).where("n_nodes > 1")
     met = write_scratch(rows.join(shared, "shingle"), "shared-shingles")
-    hubs = met.select("node", "n", "left", "n_nodes", F.explode("hubs").alias("hub"))
-    hubs = hubs.select(
-        F.col("node").alias("one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"), "n_nodes",
-        F.col("hub.node").alias("hub"), F.col("hub.n").alias("n_hub"), F.col("hub.left").alias("left_hub"),
-    )
+    hubs = met.select("shingle", "n_nodes", F.col("node").alias("one"), F.col("n").alias("n_one"), F.col("left").alias("left_one"))
+    hubs = hubs.join(_hubs(met), "shingle")
     hubs = _pairs(hubs.where("one <> hub"), "one", "hub", percent)
     hubs = write_scratch(_possible(hubs, classes, percent), "possible-pairs")
     links = components(_linked(_few_partners(hubs), docs, shingle_words))
