@@ -65,30 +65,41 @@ def format_append_rows(localized: DataFrame) -> DataFrame:
     return localized.select("series_id", "archive_series_id", "local_ts", "value", append_line(F.col("local_ts"), F.col("value")).alias("line"))
 
 
-def _ordered_body(keys: list, lines: DataFrame, day: Column) -> DataFrame:
-    """Join lines into one body per key, ordered by local time, series and
-    value (nulls last), one newline after each line."""
+def _day_chunks(keys: list, lines: DataFrame) -> DataFrame:
+    """The lines of each key and local day as one text, ordered by local time,
+    series and value (nulls last), one newline after each line."""
     entry = F.struct(
         F.col("local_ts"), F.col("series_id"), F.col("value").isNull().alias("null_value"), F.col("value"), F.col("line")
     )
-    chunks = lines.groupBy(*keys, day.alias("_day")).agg(
-        F.concat(F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["line"]), "\n"), F.lit("\n")).alias("_chunk"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min("local_ts").alias("_first"),
-        F.max("local_ts").alias("_last"),
+    return lines.groupBy(*keys, F.to_date("local_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.min("local_ts").alias("first_ts"),
+        F.max("local_ts").alias("last_ts"),
+        F.concat(F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["line"]), "\n"), F.lit("\n")).alias("payload"),
     )
-    return chunks.groupBy(*keys).agg(
-        F.sum("_n").alias("n_points"),
-        F.min("_first").alias("first_ts"),
-        F.max("_last").alias("last_ts"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_day", "_chunk"))), lambda x: x["_chunk"]), "").alias("payload"),
+
+
+def _ordered_body(keys: list, lines: DataFrame) -> DataFrame:
+    """Join the day chunks of each key into one body."""
+    return _day_chunks(keys, lines).groupBy(*keys).agg(
+        F.sum("n_points").alias("n_points"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("day", "payload"))), lambda x: x["payload"]), "").alias("payload"),
     )
 
 
+def series_csv_chunks(lines: DataFrame) -> DataFrame:
+    """The bodies of :func:`series_csv_payloads` cut at local midnight: one row
+    per destination series and ``day``. Joined in order of ``day`` the chunks are
+    the whole body, which as one value could not grow past 2 GB."""
+    return _day_chunks(["archive_series_id"], lines)
+
+
 def series_csv_payloads(lines: DataFrame) -> DataFrame:
     """One headerless CSV body per destination series, all deployments that
     feed it merged in time order; duplicate lines are kept."""
-    body = _ordered_body(["archive_series_id"], lines, F.to_date("local_ts"))
+    body = _ordered_body(["archive_series_id"], lines)
     return body.select("archive_series_id", "n_points", "first_ts", "last_ts", "payload")
 
 
@@ -96,7 +107,7 @@ def monthly_csv_payloads(lines: DataFrame) -> DataFrame:
     """Backfill bodies: null values dropped, one body per destination series
     and local calendar month."""
     dated = lines.where(F.col("value").isNotNull()).withColumn("year", F.year("local_ts")).withColumn("month", F.month("local_ts"))
-    body = _ordered_body(["archive_series_id", "year", "month"], dated, F.to_date("local_ts"))
+    body = _ordered_body(["archive_series_id", "year", "month"], dated)
     return body.select("archive_series_id", "year", "month", "n_points", "payload")
 
 
