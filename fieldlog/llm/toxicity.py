@@ -102,7 +102,13 @@ def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_subword_model(texts: list[str], toxic: np.ndarray, seed: int = 0) -> SubwordModel:
-    """Train vectors and softmax together by gradient descent.
+    """A model trained on texts and their classes, see :func:`fit_bags`."""
+    return fit_bags([_bag(text) for text in texts], toxic, seed)
+
+
+def fit_bags(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed: int = 0) -> SubwordModel:
+    """Train vectors and softmax together by gradient descent, on the subword
+    shares of texts.
 
     Steps follow the plain gradient, so an n-gram moves by how much evidence
     many texts give together. One that a single text holds is left out."""
@@ -112,7 +118,6 @@ def fit_subword_model(texts: list[str], toxic: np.ndarray, seed: int = 0) -> Sub
     weights = rng.normal(0, WIDTH**-0.5, (WIDTH, 2))
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return SubwordModel(vectors, weights, np.array([0, 4.0 if len(toxic) and toxic[0] else -4.0]))
-    bags = [_bag(text) for text in texts]
     sizes = np.array([len(b) for b, _ in bags])
     buckets, shares = (np.concatenate(part) for part in zip(*bags))
     shares = np.where(np.bincount(buckets, minlength=BUCKETS)[buckets] > 1, shares, 0)
@@ -143,12 +148,23 @@ def held_out() -> Column:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TEXTS_PER_CLASS) -> SubwordModel:
     """Train on about ``texts`` rows of each class of ``labels.toxic``; rows
-    without a label or text are left out."""
+    without a label or text are left out. Subwords are counted where the texts are;
+    of each text, at most ``BUCKETS`` counts reach the driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SCORED_BYTES):
+                bags = [_bag(text) for text in part.column("text").to_pylist()]
+                columns = [pa.array([bag[k] for bag in bags], kind) for k, kind in enumerate((pa.list_(pa.int64()), pa.list_(pa.float64())))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), *columns], ["doc_id", "toxic", "buckets", "shares"])
+
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = sample_by_class(labels.distinct(), "doc_id", "toxic", texts)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null")
-    rows = rows.toPandas().sort_values(["doc_id", "toxic", "text"])
-    return fit_subword_model(rows["text"].tolist(), rows["toxic"].to_numpy())
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
+    counted = rows.select("doc_id", "toxic", "text").mapInArrow(count, f"doc_id {doc_id}, toxic int, buckets array<long>, shares array<double>")
+    known = counted.toPandas().sort_values(["doc_id", "toxic"], kind="stable")
+    return fit_bags(list(zip(known["buckets"], known["shares"])), known["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:

@@ -43,3 +43,13 @@ def test_odd_rows(spark):
         rows = score_toxicity(docs, learn_toxicity(docs, known)).collect()
         assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
         assert len({r.score for r in rows if r.doc_id in (1, 2)}) == 1
+
+
+def test_scores_equal_a_word_by_word_sum():
+    rng = np.random.default_rng(5)
+    texts = [" ".join("".join(rng.choice(list("abcdé!"), rng.integers(1, 9))) for _ in range(rng.integers(1, 30))) for _ in range(60)]
+    model = fit_subword_model(texts, np.arange(60) % 2)
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        parts = [model.parts[b] for word in text.split() for found, _ in subwords([word]) for b in found.tolist()]
+        odds = sum(parts) / max(len(parts), 1) + model.bias
+        assert abs(score - 1 / (1 + np.exp(-odds))) < 1e-9
