@@ -22,8 +22,10 @@ MOST_PASSES = 3
 TRAINING_BLOCK_WORDS = 2048
 BLOCK_WORDS = 32
 SHARD_WORDS = 8_000_000
-# Parts of a source whose words are numbered apart, so no task numbers a whole one.
+# Parts of a source whose words are numbered apart, so no task numbers a whole one:
+# at least so many, and more where a part would hold more than about so many words.
 PARTS = 1024
+PART_WORDS = 4_000_000
 PERMUTATION_ROUNDS = 8
 # Stands for a word of the block before, where a document begins within a block.
 FILLER = "x "
@@ -61,7 +63,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Number the words of each source and cut every document at the block
     borders: ``block``, ``from_word`` and ``n_words`` within the document, and
     its ``text`` there if the documents have one."""
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    part = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(PARTS), F.ceil(F.col("source_size") / PART_WORDS)))
     docs = docs.withColumn("part", part)
     order = Window.partitionBy("source_id", "part").orderBy("doc_id", "size", "row")
     inner = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

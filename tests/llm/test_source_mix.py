@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlog.llm import source_mix
 from fieldlog.llm.source_mix import SourceMix, _permuted, mixed_text, run_source_mix, source_targets
 
 
@@ -70,3 +71,14 @@ def test_slots_pass_through_a_permutation(spark):
     for n in (1, 2, 37, 1000):
         slots = spark.range(n).select(F.lit(3).alias("source_id"), F.lit(1).alias("pass"), F.lit(n).cast("long").alias("n_blocks"), "id")
         assert sorted(r.block for r in _permuted(slots, F.col("id"), 5).collect()) == list(range(n))
+
+
+def test_parts_of_a_large_source(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    monkeypatch.setattr(source_mix, "PART_WORDS", 10)
+    rows = source_mix.SourceMix(docs).documents.collect()
+    taken = Counter()
+    for r in rows:
+        taken[r.source] += r.taken
+        assert r.taken <= 3 * r.size
+    assert all(abs(taken[r.source] - r.target) <= 64 for r in rows)
