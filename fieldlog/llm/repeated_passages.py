@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlog.llm.words import slices, split_words, windows
+from fieldlog.llm.words import mix, slices, split_words, windows
 from fieldlog.session import write_scratch
 from fieldlog.sources.tables import read_table
 
@@ -84,9 +84,23 @@ def _recurring_filter(docs: DataFrame, window: int, anchor: int) -> np.ndarray:
     return bits
 
 
+def _not_first(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document among these holds the same window."""
+    order = np.argsort(hashes)
+    begins = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    least = np.empty_like(docs)
+    if len(docs):
+        least[order] = np.repeat(np.minimum.reduceat(docs[order], begins), np.diff(begins, append=len(docs)))
+    return docs > least
+
+
 def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """``doc_id``, ``first_word`` and ``hash`` of each window that also starts
-    in a document with a smaller doc_id."""
+    """``doc_id`` and ``span`` of the windows that also start in a document with a
+    smaller doc_id. A span is a run of windows: its first word, shifted by 32 bits,
+    and its number of windows.
+
+    Where the smaller document lies in the same slice, that is known at once. So a
+    passage that very many documents share sends on one document of each slice."""
     recurring = docs.sparkSession.sparkContext.broadcast(_recurring_filter(docs, window, anchor))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,19 +112,22 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 whole, anchors, at, rows = _anchored(words, window, anchor)
                 place = anchors >> shift
                 seen = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(whole[seen].view(np.int64)),
-                        _ids(part, rows[seen]),
-                        pa.array((at - words.first[rows])[seen].astype(np.int32)),
-                    ],
-                    ["hash", "doc_id", "first_word"],
-                )
+                whole, at, rows = whole[seen], at[seen], rows[seen]
+                ids = _ids(part, rows).to_numpy(zero_copy_only=False)
+                known = _not_first(whole, ids)
+                new = ~known
+                new[1:] |= ~known[:-1] | (at[1:] != at[:-1] + 1) | (rows[1:] != rows[:-1])
+                begins = np.flatnonzero(new)
+                spans = (at - words.first[rows])[begins] << 32 | np.diff(begins, append=len(at))
+                # What is known needs no comparison and goes by its document.
+                keys = np.where(known[begins], mix(ids[begins].view(np.uint64)), whole[begins])
+                columns = [pa.array(keys.view(np.int64)), pa.array(known[begins]), pa.array(ids[begins]), pa.array(spans)]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "known", "doc_id", "span"])
 
     # One shuffle finds the first document of each window and marks the others.
-    found = docs.mapInArrow(emit, "hash long, doc_id long, first_word int")
-    first = F.first("doc_id").over(Window.partitionBy("hash").orderBy("doc_id"))
-    return found.withColumn("first_doc", first).where("first_doc < doc_id").select("doc_id", "first_word")
+    found = docs.mapInArrow(emit, "hash long, known boolean, doc_id long, span long")
+    first = F.first("doc_id").over(Window.partitionBy("hash", "known").orderBy("doc_id"))
+    return found.withColumn("first_doc", first).where("known or first_doc < doc_id").select("doc_id", "span")
 
 
 def _cover(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -120,10 +137,11 @@ def _cover(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     doc_ids = part.column("doc_id").to_pylist()
     passages = part.column("passages").to_pylist()
-    for row, starts in enumerate(passages):
-        if not starts:
+    for row, spans in enumerate(passages):
+        if not spans:
             continue
-        starts = np.sort(np.asarray(starts))
+        sizes = np.asarray(spans) & 0xFFFFFFFF
+        starts = np.unique(np.repeat((np.asarray(spans) >> 32) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
         breaks = np.flatnonzero(np.diff(starts) > 1)
         begins, lasts = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]
         for begin, last in zip(begins + words.first[row], lasts + words.first[row]):
@@ -171,7 +189,7 @@ def remove_repeated_passages(
     names = ["text" if c == "text" else f"carried_{i}" for i, c in enumerate(carried or [])]
     types = "".join(f", carried_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(carried or []))
     docs = docs.select("doc_id", "text", *extra)
-    passages = repeated.groupBy("doc_id").agg(F.collect_set("first_word").alias("passages"))
+    passages = repeated.groupBy("doc_id").agg(F.collect_set("span").alias("passages"))
     joined = docs.join(passages, "doc_id", "left")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
