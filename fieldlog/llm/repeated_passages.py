@@ -119,15 +119,15 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 new[1:] |= ~known[:-1] | (at[1:] != at[:-1] + 1) | (rows[1:] != rows[:-1])
                 begins = np.flatnonzero(new)
                 spans = (at - words.first[rows])[begins] << 32 | np.diff(begins, append=len(at))
-                # What is known needs no comparison and goes by its document.
+                # What is known needs no comparison: it goes by its document, with a negative span.
                 keys = np.where(known[begins], mix(ids[begins].view(np.uint64)), whole[begins])
-                columns = [pa.array(keys.view(np.int64)), pa.array(known[begins]), pa.array(ids[begins]), pa.array(spans)]
-                yield pa.RecordBatch.from_arrays(columns, ["hash", "known", "doc_id", "span"])
+                columns = [pa.array(keys.view(np.int64)), pa.array(ids[begins]), pa.array(np.where(known[begins], -spans, spans))]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "span"])
 
     # One shuffle finds the first document of each window and marks the others.
-    found = docs.mapInArrow(emit, "hash long, known boolean, doc_id long, span long")
-    first = F.first("doc_id").over(Window.partitionBy("hash", "known").orderBy("doc_id"))
-    return found.withColumn("first_doc", first).where("known or first_doc < doc_id").select("doc_id", "span")
+    found = docs.mapInArrow(emit, "hash long, doc_id long, span long")
+    first = F.first("doc_id").over(Window.partitionBy("hash").orderBy("doc_id"))
+    return found.withColumn("first_doc", first).where("span < 0 or first_doc < doc_id").select("doc_id", F.abs("span").alias("span"))
 
 
 def _cover(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
