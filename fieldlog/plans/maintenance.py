@@ -71,7 +71,7 @@ def run_update_series_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_refresh_series_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Load the uploads into folders by logger and day, summarize the new files,
+    """Load the uploads into files by logger and day, summarize the new files,
     and update the catalog's dates from the summaries."""
     written = write_load(read_logger_rows(spark, table_path(root, "logger_rows")), scratch_path(spark, "uploads"), "logger_rows")
     ext = refresh_arrival_extents(spark, written["logger_rows"], scratch_path(spark, "arrival-extents"))

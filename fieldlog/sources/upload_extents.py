@@ -35,7 +35,9 @@ def refresh_arrival_extents(spark: SparkSession, uploads_path: str, path: str) -
     new = present if known is None else present.join(known.select("file").distinct(), "file", "left_anti")
     new = [row.file for row in new.collect()]
     if new:
-        rows = spark.read.schema(schemas.LOGGER_ROWS).option("basePath", uploads_path).parquet(*[unquote(file) for file in new])
+        rows = uploads
+        if len(new) < len(files):
+            rows = spark.read.schema(schemas.LOGGER_ROWS).option("basePath", uploads_path).parquet(*[unquote(file) for file in new])
         rows = rows.withColumn("file", F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
         # A file without a placeable upload is noted too, so it is not read again.
         found = logger_arrival_extent(rows, "file").join(F.broadcast(spark.createDataFrame([(f,) for f in new], "file string")), "file", "right")
