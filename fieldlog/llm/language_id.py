@@ -17,14 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlog.llm.samples import sample_by_class
 from fieldlog.llm.words import slices
+from fieldlog.session import write_scratch
 from fieldlog.sources.tables import read_table
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
-# Labelled texts that a profile is learned from, for each language.
-TEXTS_PER_LANGUAGE = 2_000
 # A text is in no known language if it scores below this share of what 99 of 100
 # labelled texts reach. Texts in other languages mostly score under half of it.
 LEAST_SHARE = 0.75
@@ -88,22 +86,24 @@ class LanguageProfiles:
         return self.languages[best], float(1 - apart[best] / (self.size * len(own)))
 
 
-def learn_profiles(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE, size: int = PROFILE_SIZE) -> LanguageProfiles:
-    """Learn from the whole texts of about ``texts`` rows of each ``lang``; rows
-    without text or language are left out."""
+def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
+    """Learn from the whole texts of all rows; those without text or language are
+    left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
+                grams: dict[str, list[np.ndarray]] = {}
                 for language, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-                    codes, counts = np.unique(ngrams(text), return_counts=True)
+                    grams.setdefault(language, []).append(ngrams(text))
+                for language, found in grams.items():
+                    codes, counts = np.unique(np.concatenate(found), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([language] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "gram", "n"]
                     )
 
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sample = sample_by_class(labelled, "doc_id", "lang", texts).select("lang", "text")
-    counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}
     for row in sorted(counts.withColumn("rank", rank).where(F.col("rank") <= size).collect(), key=lambda r: r["rank"]):
@@ -111,8 +111,9 @@ def learn_profiles(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE, size: int =
     return LanguageProfiles(profiles, size)
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``n_chars`` of every whole text.
+def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *keep: str) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``n_chars`` of every whole text, and
+    the columns ``keep`` of ``docs`` as they are.
 
     A text that is null or has no letter gets ``und`` and 0. Nothing but the
     text is looked at, and nothing is shuffled.
@@ -126,12 +127,18 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
                 found = [known.value.predict(text.as_py()) for text in texts]
                 lengths = pc.fill_null(pc.utf8_length(texts).cast(pa.int64()), 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()), lengths],
-                    ["doc_id", "lang_pred", "score", "n_chars"],
+                    [
+                        part.column("doc_id"),
+                        pa.array([f[0] for f in found], pa.string()),
+                        pa.array([f[1] for f in found], pa.float64()),
+                        lengths,
+                        *[part.column(name) for name in keep],
+                    ],
+                    ["doc_id", "lang_pred", "score", "n_chars", *keep],
                 )
 
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {doc_id}, lang_pred string, score double, n_chars long")
+    doc_id, *kept = (f"{name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", *keep))
+    return docs.select("doc_id", "text", *keep).mapInArrow(predict, ", ".join([doc_id, "lang_pred string, score double, n_chars long", *kept]))
 
 
 def held_out() -> Column:
@@ -163,12 +170,11 @@ def least_scores(found: DataFrame) -> DataFrame:
 def keep_known_languages(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents written in a language that the labelled ones hold: those
     without letters go, and unlabelled ones that score far below labelled texts of the
-    nearest language and a similar length."""
-    learned = docs.where(~held_out())
-    profiles = learn_profiles(learned)
-    labelled = learned.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    limits = least_scores(identify_languages(sample_by_class(labelled, "doc_id", "lang", TEXTS_PER_LANGUAGE), profiles))
-    found, limits = identify_languages(docs, profiles).alias("f"), F.broadcast(limits).alias("l")
+    nearest language and a similar length. Languages and limits are learned from all
+    labelled documents."""
+    found = write_scratch(identify_languages(docs, learn_profiles(docs), "lang"), "identified-languages")
+    limits = least_scores(found.where("lang is not null and n_chars > 0"))
+    found, limits = found.alias("f"), F.broadcast(limits).alias("l")
     fits = F.expr("f.lang_pred = l.lang_pred and n_chars >= from_chars and (to_chars is null or n_chars < to_chars)")
     rejected = found.join(limits, fits, "left").where("score <= 0 or score < least")
     rejected = rejected.select(F.col("doc_id").alias("of"), (F.col("score") <= 0).alias("nothing_known"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fieldlog.llm.language_id import LanguageProfiles, identify_languages, keep_known_languages, learn_profiles, ngrams, run_identify_languages
+from fieldlog.llm.language_id import LanguageProfiles, held_out, identify_languages, keep_known_languages, learn_profiles, ngrams, run_identify_languages
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -62,3 +62,11 @@ def test_odd_rows(spark):
     nothing = docs.where("false")
     assert identify_languages(nothing, learn_profiles(nothing)).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, learn_profiles(nothing)).collect()} == {"und"}
+
+
+def test_all_labelled_texts_teach(spark):
+    # Greek appears only in documents that the split for scoring holds out.
+    ids = spark.range(200).withColumnRenamed("id", "doc_id").withColumn("out", held_out())
+    text = F.when(F.col("out"), "η γάτα και ο σκύλος").otherwise("the cat and the dog")
+    docs = ids.select("doc_id", text.alias("text"), F.when(F.col("out"), "el").otherwise("en").alias("lang"))
+    assert keep_known_languages(spark, docs, "").count() == 200
