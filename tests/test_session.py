@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fieldlog.session import bounded_broadcast, number_in_order, write_scratch
+from fieldlog.session import bounded_broadcast, number_in_order, spread, task_count, write_scratch
 
 
 def _brute_numbering(rows):
@@ -40,3 +40,12 @@ def test_write_scratch_reads_back_the_same_rows(spark):
     df = spark.range(20).withColumn("half", F.col("id") / 2)
     back = write_scratch(df, "scratch-test")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_tasks_follow_the_rows(spark):
+    df = spark.range(1000)
+    least = spark.sparkContext.defaultParallelism
+    assert task_count(df) == least and task_count(df, rows_per_task=10) == 100 and task_count(df, 3, 10) == 300
+    parts = spread(df.withColumn("k", F.col("id") % 7), "k", rows_each=10_000)
+    assert parts.rdd.getNumPartitions() == max(least, 10) and parts.count() == 1000
+    assert parts.select("k", F.spark_partition_id()).distinct().count() == 7
