@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from fieldlog.session import task_count
 from fieldlog.sources import folders
 
 MERGE_AT = 8
@@ -69,7 +70,7 @@ class SegmentedTable:
         if self.cluster_by:
             # Each task gets a contiguous slice, so a segment that spans many
             # partitions has about one file in each, not one per task.
-            rows = rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *self.cluster_by)
+            rows = rows.repartitionByRange(task_count(rows), *self.cluster_by)
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
