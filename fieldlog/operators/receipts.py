@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldlog.functions import clocks
 from fieldlog.operators.payloads import PORTAL_OFFSET_HOURS, portal_observations, site_json_payloads
+from fieldlog.session import spread
 
 # The portal answers a stored document with a status up to this one.
 HIGHEST_ACCEPTED_STATUS = 205
@@ -73,7 +74,8 @@ def due_documents(observations: DataFrame, receipts: DataFrame) -> DataFrame:
     """Portal documents to post: those never sent, always refused, or accepted
     only before their latest value arrived. Only these are built."""
     key = ["portal_token", *DOCUMENT_KEY]
-    arrivals = portal_observations(observations).groupBy(*key).agg(F.max("server_time").alias("latest_arrival"))
+    observations = spread(portal_observations(observations), *key)
+    arrivals = observations.groupBy(*key).agg(F.max("server_time").alias("latest_arrival"))
     reason = (
         F.when(F.col("requested").isNull(), "never_sent")
         .when(F.col("accepted_at").isNull(), "refused")
