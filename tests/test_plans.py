@@ -42,3 +42,11 @@ def test_request_bounds_are_wall_times_at_utc_minus_five(spark, small_dir):
     plan = _plan(ex.trimmed)
     assert "GreaterThanOrEqual(server_time,2024-12-01T00:00)" in plan
     assert "LessThanOrEqual(server_time,2024-12-02T00:00)" in plan
+
+
+def test_uploads_are_shuffled_before_they_become_readings(spark, small_dir):
+    plan = _plan(extraction.run_distinct_readings(spark, small_dir))
+    assert plan.count("hashpartitioning(") == 1 and "hashpartitioning(server_time" in plan
+    uploads, series, sites = (read_table(spark, small_dir, name) for name in ("logger_rows", "series", "sites"))
+    plan = _plan(extraction.extract_observations(uploads, series, sites, materialize=False).trimmed)
+    assert plan.count("hashpartitioning(server_time") == 1 and "hashpartitioning(series_id" not in plan
