@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def write_observations(observations: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
