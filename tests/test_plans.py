@@ -4,10 +4,12 @@ sensor columns in use are read, the catalog is broadcast and no Python runs."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from fieldlog.plans import extraction
+from fieldlog.operators import payloads
+from fieldlog.plans import archive, extraction
 from fieldlog.sources.tables import read_table
 
 
@@ -50,3 +52,12 @@ def test_uploads_are_shuffled_before_they_become_readings(spark, small_dir):
     uploads, series, sites = (read_table(spark, small_dir, name) for name in ("logger_rows", "series", "sites"))
     plan = _plan(extraction.extract_observations(uploads, series, sites, materialize=False).trimmed)
     assert plan.count("hashpartitioning(server_time") == 1 and "hashpartitioning(series_id" not in plan
+
+
+def test_archive_bodies_shuffle_readings_not_lines(spark, small_dir):
+    _, lines = archive.archive_lines(*archive._inputs(spark, small_dir))
+    for bodies in (payloads.series_csv_chunks(lines), payloads.series_csv_payloads(lines), payloads.monthly_csv_payloads(lines)):
+        plan = _plan(bodies)
+        # Days are gathered once, while observations are numbers; only whole days are joined later.
+        assert re.search(r"hashpartitioning\(archive_series_id#\d+L, cast\(local_ts#\d+ as date\)", plan)
+        assert not re.search(r"hashpartitioning\([^)]*day#", plan)
