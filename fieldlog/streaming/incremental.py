@@ -59,7 +59,7 @@ class IncrementalExtraction:
 
     @property
     def store(self) -> SegmentedTable:
-        return SegmentedTable(self.store_path, ["obs_date"], ["obs_date", "series_id"], self.merge_at)
+        return SegmentedTable(self.store_path, ["obs_date"], ["obs_date", "series_id", "ts"], self.merge_at)
 
     def read_store(self, spark: SparkSession) -> DataFrame | None:
         return self.store.read(spark)

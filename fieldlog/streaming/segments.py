@@ -70,7 +70,8 @@ class SegmentedTable:
         if self.cluster_by:
             # Each task gets a contiguous slice, so a segment that spans many
             # partitions has about one file in each, not one per task.
-            rows = rows.repartitionByRange(task_count(rows), *self.cluster_by)
+            # Sorted, neighbours are alike and take less room.
+            rows = rows.repartitionByRange(task_count(rows), *self.cluster_by).sortWithinPartitions(*self.cluster_by)
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

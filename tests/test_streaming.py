@@ -144,3 +144,13 @@ def test_stream_with_merges_equals_batch(spark, small_dir):
     assert job.document_store.superseded(spark)
     want = portal.run_site_json_payloads(spark, small_dir)
     assert _same(job.documents(spark), want)
+
+
+def test_stored_rows_are_sorted_within_their_files(spark, tmp_path):
+    table = SegmentedTable(str(tmp_path / "store"), ["day"], ["day", "series_id", "ts"])
+    table.append(spark.range(3000).selectExpr("id % 3 day", "id * 7 % 11 series_id", "id * 1009 % 3001 ts").repartition(5), 0)
+    stored = table.read(spark)
+    assert stored.count() == 3000
+    for file in stored.inputFiles():
+        rows = [tuple(row) for row in spark.read.parquet(file).select("series_id", "ts").collect()]
+        assert rows == sorted(rows)
