@@ -11,6 +11,11 @@ Documents with equal sets are one class from the start. Classes first meet two
 others of each shingle they share, which links nearly all of a large group;
 only classes that are still apart then meet each other. So a group of copies
 never yields all its pairs, yet no link between two components is missed.
+
+In a large group, classes that are still apart meet by how they differ from one
+class at its centre, not by what they share. Near copies share almost everything,
+but two of them that are linked, and not both linked to the centre, must also have
+many differences from it in common, and edits made apart rarely do.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlog.llm.components import components
@@ -41,6 +46,9 @@ COMMON_SHINGLES = 200_000
 BITMAP_LONGS = 8
 BITS_PER_SHINGLE = 4
 FRAGMENT_BITS = 3
+# Classes that share a shingle and are more than these meet by their differences
+# from a centre. Either way finds the same links.
+LARGE_GROUP = 50
 
 PREFIX_SCHEMA = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>, bits array<long>"
 FRAGMENT_SCHEMA = "node long, key_a long, fragment int, shingles array<long>"
@@ -184,8 +192,19 @@ def _linked(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs whose common shingles, counted fragment by fragment and summed,
     reach ``need``."""
     pairs = write_scratch(pairs.select("x", "y", "need"), "shingle-pairs")
-    nodes = pairs.select(F.col("x").alias("doc_id")).union(pairs.select("y")).distinct()
-    wanted = bounded_broadcast(write_scratch(nodes, "shingle-pair-nodes"))
+    cells = _fragments(pairs.select("x").union(pairs.select("y")), docs, shingle_words)
+    split = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
+    split = split.join(cells.select(F.col("node").alias("x"), "fragment", F.col("shingles").alias("of_x")), ["x", "fragment"])
+    split = split.join(cells.select(F.col("node").alias("y"), "fragment", F.col("shingles").alias("of_y")), ["y", "fragment"])
+    common = split.select("x", "y", "need", F.size(F.array_intersect("of_x", "of_y")).alias("common"))
+    sums = common.groupBy("x", "y", "need").agg(F.sum("common").alias("common"))
+    return sums.where("common >= need").select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+
+def _fragments(nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles of each of ``nodes`` (one column, with any repeats), cut into
+    fragments."""
+    wanted = bounded_broadcast(write_scratch(nodes.toDF("doc_id").distinct(), "shingle-pair-nodes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,13 +228,56 @@ def _linked(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     cells = texts.mapInArrow(cut, FRAGMENT_SCHEMA).dropDuplicates(["node", "key_a", "fragment"])
-    cells = write_scratch(cells, "shingle-fragments")
-    split = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
-    split = split.join(cells.select(F.col("node").alias("x"), "fragment", F.col("shingles").alias("of_x")), ["x", "fragment"])
-    split = split.join(cells.select(F.col("node").alias("y"), "fragment", F.col("shingles").alias("of_y")), ["y", "fragment"])
-    common = split.select("x", "y", "need", F.size(F.array_intersect("of_x", "of_y")).alias("common"))
-    sums = common.groupBy("x", "y", "need").agg(F.sum("common").alias("common"))
-    return sums.where("common >= need").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    return write_scratch(cells, "shingle-fragments")
+
+
+def _centres(near: DataFrame, links: DataFrame) -> DataFrame:
+    """The class with most links of each component: ``main``, ``centre``."""
+    degrees = near.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    degrees = degrees.join(links, "node", "left").withColumn("main", F.coalesce("component", "node"))
+    return degrees.groupBy("main").agg(F.max_by("node", F.struct("count", -F.col("node"))).alias("centre"))
+
+
+def _meet_by_difference(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of classes with the centre of their group, and the pairs of classes
+    that may be linked besides.
+
+    ``members`` has ``node``, its size ``n`` and ``component``, and the ``centre`` of
+    the group and its component ``main``. Sets of ``n`` and ``m`` shingles are linked
+    if they differ in at most ``(n + m) (100 - percent) / (100 + percent)``. If the
+    differences of two from the centre don't exceed that together, both are linked
+    with the centre. Else half of the excess, at least, is common to both."""
+    apart, alike = 100 - percent, 100 + percent
+    members = write_scratch(members.where("node <> centre").distinct(), "group-members")
+    cells = _fragments(members.select("node").union(members.select("centre")), docs, shingle_words)
+    split = members.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
+    split = split.join(cells.select("node", "fragment", F.col("shingles").alias("own")), ["node", "fragment"], "left")
+    split = split.join(cells.select(F.col("node").alias("centre"), "fragment", F.col("shingles").alias("theirs")), ["centre", "fragment"], "left")
+    own, theirs = (F.coalesce(c, F.array().cast("array<long>")) for c in ("own", "theirs"))
+    split = split.select(*members.columns, F.array_except(own, theirs).alias("more"), F.array_except(theirs, own).alias("less"))
+    split = write_scratch(split, "group-differences")
+    sizes = split.groupBy(*members.columns).agg(F.sum(F.size("more")).alias("more"), F.sum(F.size("less")).alias("less"))
+    sizes = sizes.select(*members.columns, (F.col("more") + F.col("less")).alias("differ"), (F.col("n") - F.col("more") + F.col("less")).alias("n_centre"))
+    links = sizes.where(F.col("differ") * alike <= (F.col("n") + F.col("n_centre")) * apart).select(F.col("node").alias("a"), F.col("centre").alias("b"))
+
+    # Rare differences come first. So the first one that two classes share leaves enough others in both.
+    rows = split.select("node", "centre", F.explode(F.concat("more", "less")).alias("shingle"))
+    often = rows.groupBy("centre", "shingle").count().where("count > 1")
+    rest = Window.partitionBy("centre", "node").orderBy(F.desc("count"), F.desc("shingle"))
+    rows = rows.join(often, ["centre", "shingle"]).withColumn("left", F.row_number().over(rest)).join(sizes, ["centre", "node"])
+    # What any partner must share, and for classes of the main component any partner outside it.
+    least = F.col("differ") * percent - F.col("n") * apart <= F.col("left") * percent
+    outer = F.col("differ") * alike + (F.col("n_centre") - F.col("n")) * apart < 2 * F.col("left") * alike
+    rows = write_scratch(rows.where(least & ((F.col("component") != F.col("main")) | outer)), "shared-differences")
+    ends = ["node", "n", "component", "differ", "left"]
+    one = rows.where("component <> main").select("centre", "shingle", "main", *[F.col(c).alias(f"{c}_one") for c in ends])
+    other = rows.select("centre", "shingle", *[F.col(c).alias(f"{c}_other") for c in ends])
+    excess = (F.col("differ_one") + F.col("differ_other")) * alike - (F.col("n_one") + F.col("n_other")) * apart
+    met = one.join(other, ["centre", "shingle"]).where("component_one <> component_other and (component_other = main or node_other > node_one)")
+    met = met.where(2 * F.least("left_one", "left_other") * alike >= excess)
+    ends = [F.struct(F.col(f"node_{end}").alias("node"), F.col(f"n_{end}").alias("n")) for end in ("one", "other")]
+    met = met.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).select("x.node", "y.node", "x.n", "y.n")
+    return links, met.toDF("x", "y", "n_x", "n_y").distinct()
 
 
 def similar_documents(
@@ -259,7 +321,8 @@ def similar_documents(
     )
     hubs = _pairs(hubs.where("one <> hub"), "one", "hub", percent)
     hubs = write_scratch(_possible(hubs, classes, percent), "possible-pairs")
-    links = components(_linked(_few_partners(hubs), docs, shingle_words))
+    near = write_scratch(_linked(_few_partners(hubs), docs, shingle_words), "near-classes")
+    links = components(near)
 
     # Two hubs of a shingle meet all others, so up to three classes have met in full.
     apart = met.where("n_nodes > 3").select("node", "n", "left", "n_nodes", "shingle")
@@ -267,15 +330,20 @@ def similar_documents(
     apart = write_scratch(apart, "apart-classes")
     # Most classes of a shingle are in one component by now; only the others look for partners.
     main = apart.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("top"))
-    main = main.where("low <> top").select("shingle", "main")
+    main = write_scratch(main.where("low <> top").select("shingle", "main"), "main-components")
+    members = apart.where(F.col("n_nodes") > LARGE_GROUP).join(main, "shingle").join(_centres(near, links), "main", "left")
+    members = members.select("node", "n", "component", "main", F.coalesce("centre", "main").alias("centre"))
+    central, by_difference = _meet_by_difference(members, docs, shingle_words, percent)
+    apart = apart.where(F.col("n_nodes") <= LARGE_GROUP)
     outside = apart.join(main, "shingle").where("component <> main")
     ends = ["node", "n", "left", "component"]
     outside = outside.select("shingle", "main", *[F.col(c).alias(f"{c}_one".removeprefix("node_")) for c in ends])
     other = apart.select("shingle", "n_nodes", *[F.col(c).alias(f"{c}_other".removeprefix("node_")) for c in ends])
     rest = outside.join(other, "shingle").where("component_other <> component_one and (component_other = main or other > one)")
     rest = _pairs(rest, "one", "other", percent)
+    rest = rest.union(by_difference.withColumn("n_nodes", F.lit(0))).dropDuplicates(["x", "y"])
     more = _linked(_possible(rest, classes, percent), docs, shingle_words)
-    groups = components(links.toDF("a", "b").union(more)).withColumnRenamed("node", "of")
+    groups = components(links.toDF("a", "b").union(central).union(more)).withColumnRenamed("node", "of")
 
     found = filled.select("doc_id", "key_a", "key_b").join(classes.select("key_a", "key_b", "node", "n_copies"), ["key_a", "key_b"])
     found = found.join(groups, F.col("node") == F.col("of"), "left")

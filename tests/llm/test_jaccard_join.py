@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from fieldlog.llm import jaccard_join
 from fieldlog.llm.jaccard_join import keep_first_of_each_group, run_similar_documents, similar_documents
 
 
@@ -67,6 +68,40 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _, c in _brute(rows) if d == c}
 
 
+def test_near_copies_just_apart_are_not_all_compared(spark, monkeypatch):
+    """Made-up copies of one text with up to nine words changed: half of them are
+    linked, and the others are too far from nearly all."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for doc in range(300):
+        words = list(base)
+        for place in rng.sample(range(150), doc % 10):
+            words[place] = f"x{rng.randrange(10**6)}"
+        rows.append((doc, " ".join(words)))
+    # Two that are linked with each other alone: they share most of their changes.
+    words = [w if i % 12 else f"y{i}" for i, w in enumerate(base)]
+    rows += [(1000, " ".join(words)), (1001, " ".join(["z", *words[1:]]))]
+    compared, possible = [], jaccard_join._possible
+
+    def counted(pairs, classes, percent):
+        compared.append(pairs.count())
+        return possible(pairs, classes, percent)
+
+    monkeypatch.setattr(jaccard_join, "_possible", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    assert got == _brute(rows)
+    assert compared[-1] < 2 * len(rows)
+
+
+def test_groups_met_by_difference_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE_GROUP", 3)
+    rows = _made_up_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs).collect()} == _brute(rows)
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert similar_documents(spark.createDataFrame([], schema)).count() == 0
