@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlog.llm.components import components
+from fieldlog.llm.hash_filter import HASH_BITS, hash_filter, may_hold
 from fieldlog.llm.words import lists, mix, shingle_sets, slices, split_words
 from fieldlog.session import bounded_broadcast, write_scratch
 from fieldlog.sources.tables import read_table
@@ -39,50 +40,56 @@ SIMILARITY_PERCENT = 80
 # order, so its bound changes the speed, never the result.
 COMMON_DOCUMENTS = 30
 COMMON_SHINGLES = 200_000
-# Least length of a class's bit map, which doubles until it has four bits for
-# each shingle. Each differing bit of two maps proves one differing shingle, and
-# in maps this sparse few differences hide, so nearly all pairs below the
-# similarity are ruled out without their sets.
+# Least length of a class's bit map, which doubles until it has two bits for each
+# shingle. Each shingle flips one bit, so each differing bit of two maps proves one
+# differing shingle. In maps this sparse few differences hide, so nearly all pairs
+# below the similarity are ruled out without their sets.
 BITMAP_LONGS = 8
-BITS_PER_SHINGLE = 4
+BITS_PER_SHINGLE = 2
 FRAGMENT_BITS = 3
 # Classes that share a shingle and are more than these meet by their differences
 # from a centre. Either way finds the same links.
 LARGE_GROUP = 50
 
-PREFIX_SCHEMA = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>, bits array<long>"
+PREFIX_SCHEMA = "doc_id long, n_shingles long, key_a long, key_b long, shingle array<long>, left array<long>, bits array<long>"
 FRAGMENT_SCHEMA = "node long, key_a long, fragment int, shingles array<long>"
 
 
-def _common_shingles(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """The most frequent shingles, counted over all documents from what repeats
-    within a slice of them; at most ``COMMON_SHINGLES``."""
+def _counted(percent: int) -> np.uint64:
+    """Shingles whose first ``HASH_BITS`` are below this are all counted. They make
+    up most first parts, as sets are ordered by hash."""
+    return np.uint64((1 << HASH_BITS) * min(100, (100 - percent) * 3 // 2) // 100)
+
+
+def _recurring_shingles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``first``, the first ``HASH_BITS`` of shingles that recur, and the number ``n``
+    of their documents. Beyond :func:`_counted` only what repeats within a slice of the
+    documents is counted."""
+    below = _counted(percent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 runs, _ = shingle_sets(split_words(part.column("text"), lower=True), shingle_words)
-                runs.sort()
-                begins = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])) if len(runs) else np.zeros(0, int)
-                counts = np.diff(np.append(begins, len(runs)))
-                often = counts >= 3
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[begins[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "n"]
-                )
+                firsts, counts = np.unique(runs >> np.uint64(64 - HASH_BITS), return_counts=True)
+                kept = (counts >= 3) | (firsts < below)
+                yield pa.RecordBatch.from_arrays([pa.array(firsts[kept].view(np.int64)), pa.array(counts[kept])], ["first", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= COMMON_DOCUMENTS).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
-    common = rows.select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
-    return np.sort(common)
+    counts = docs.select("text").mapInArrow(count, "first long, n long").groupBy("first").agg(F.sum("n").alias("n"))
+    return write_scratch(counts.where("n > 1"), "recurring-shingles")
 
 
-def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
-    """Per document the size and two keys of its set, the first part of the
-    ordered set, and its bit map."""
-    common = docs.sparkSession.sparkContext.broadcast(common)
+def _prefixes(docs: DataFrame, recurring: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Per document the size and two keys of its set, its bit map, and the first part
+    of the ordered set: the shingles that others may share, and how many of the set
+    are ``left`` from each on."""
+    common = recurring.where(F.col("n") >= COMMON_DOCUMENTS).orderBy(F.desc("n"), "first").limit(COMMON_SHINGLES)
+    common = np.sort(common.select("first").toArrow()["first"].to_numpy()).view(np.uint64)
+    known = docs.sparkSession.sparkContext.broadcast((common, hash_filter(recurring.select("first"))))
+    below = _counted(percent)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = common.value
+        last, shared = known.value
         for batch in batches:
             for part in slices(batch, "text"):
                 runs, bounds = shingle_sets(split_words(part.column("text"), lower=True), shingle_words)
@@ -94,26 +101,29 @@ def _prefixes(docs: DataFrame, common: np.ndarray, shingle_words: int, percent:
                 keys = sums[:, bounds[1:]] - sums[:, bounds[:-1]]
                 longs = BITMAP_LONGS << np.ceil(np.log2(np.maximum(sizes * BITS_PER_SHINGLE / (BITMAP_LONGS * 64), 1))).astype(np.int64)
                 maps = np.concatenate([[0], np.cumsum(longs)])
-                bits = np.zeros(maps[-1] * 64, dtype=bool)
-                bits[maps[docs_of] * 64 + (runs % (longs[docs_of] * 64).astype(np.uint64)).astype(np.int64)] = True
-                bits = np.packbits(bits).view(np.int64)
+                flips = maps[docs_of] * 64 + (runs % (longs[docs_of] * 64).astype(np.uint64)).astype(np.int64)
+                bits = np.packbits(np.bincount(flips, minlength=maps[-1] * 64).astype(np.uint8) & 1).view(np.int64)
+                firsts = runs >> np.uint64(64 - HASH_BITS)
                 late = np.zeros(len(runs), dtype=bool)
                 if len(last) and len(runs):
-                    late = last[np.minimum(np.searchsorted(last, runs), len(last) - 1)] == runs
+                    late = last[np.minimum(np.searchsorted(last, firsts), len(last) - 1)] == firsts
                 order = np.argsort(2 * docs_of + late, kind="stable")
                 need = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
                 place = np.arange(len(runs)) - np.repeat(bounds[:-1], sizes)
-                first = runs[order][place < np.repeat(need, sizes)]
+                # Most shingles are in one document alone, and no other can meet it there.
+                kept = (place < np.repeat(need, sizes)) & (may_hold(shared, runs) | (firsts >= below))[order]
+                ends = np.concatenate([[0], np.cumsum(kept)])[bounds]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").cast(pa.int64()),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
-                        lists(first, np.concatenate([[0], np.cumsum(need)])),
+                        lists(runs[order][kept], ends),
+                        lists((np.repeat(sizes, sizes) - place)[kept], ends),
                         lists(bits, maps),
                     ],
-                    ["doc_id", "n_shingles", "key_a", "key_b", "prefix", "bits"],
+                    ["doc_id", "n_shingles", "key_a", "key_b", "shingle", "left", "bits"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(build, PREFIX_SCHEMA)
@@ -133,7 +143,7 @@ def _differing_bits(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
         out = bits[at]
         for turn in range(1, int((size // length).max())):
             more = np.repeat(size > turn * length, length)
-            out[more] |= bits[(at + turn * np.repeat(length, length))[more]]
+            out[more] ^= bits[(at + turn * np.repeat(length, length))[more]]
         return out
 
     return np.add.reduceat(np.bitwise_count(folded(x, size_x) ^ folded(y, size_y)).astype(np.int64), begins)
@@ -293,8 +303,8 @@ def similar_documents(
     nothing. Rows with a null doc_id keep a null component; rows that share a
     doc_id count as one document.
     """
-    common = _common_shingles(docs, shingle_words)
-    sets = write_scratch(_prefixes(docs, common, shingle_words, percent), "shingle-prefixes")
+    recurring = _recurring_shingles(docs, shingle_words, percent)
+    sets = write_scratch(_prefixes(docs, recurring, shingle_words, percent), "shingle-prefixes")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("key_a", "key_b").agg(
         F.min("doc_id").alias("node"),
@@ -303,9 +313,8 @@ def similar_documents(
     )
     classes = write_scratch(classes.select("key_a", "key_b", "node", "n_copies", "set.*"), "shingle-classes")
 
-    first = filled.select("doc_id", "n_shingles", "key_a", "key_b", "prefix").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
-    rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
-    rows = rows.withColumn("left", F.col("n") - F.col("place")).drop("place")
+    first = filled.where(F.size("shingle") > 0).select("doc_id", "n_shingles", "key_a", "key_b", "shingle", "left").join(classes.select("key_a", "key_b", "node"), ["key_a", "key_b"])
+    rows = first.where("doc_id = node").select("node", F.col("n_shingles").alias("n"), F.inline(F.arrays_zip("shingle", "left")))
     # Two hubs of each shingle, which differ from one shingle of a group to the next.
     mask = F.xxhash64("shingle").bitwiseAND(F.lit((1 << 20) - 1))
     hidden = F.struct(F.col("node").bitwiseXOR(mask).alias("node"), "n", "left")

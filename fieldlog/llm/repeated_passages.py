@@ -24,18 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlog.llm.hash_filter import HASH_BITS, hash_filter, may_hold
 from fieldlog.llm.words import mix, slices, split_words, windows
 from fieldlog.session import write_scratch
 from fieldlog.sources.tables import read_table
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-# Bits of an anchor that are counted; the filter needs no more.
-ANCHOR_BITS = 40
-# Size of the filter of recurring anchors sent to every task: 16 bits for each
-# anchor, 32 MB at most. A fuller filter lets more windows be counted, no fewer.
-FILTER_BITS_PER_ANCHOR = 16
-FILTER_LOG2_LIMIT = 28
 # Text compiled and searched at once.
 AUTOMATON_BYTES = 2 << 20
 
@@ -69,19 +64,11 @@ def _recurring_filter(docs: DataFrame, window: int, anchor: int) -> np.ndarray:
                 _, anchors, _, rows = _anchored(split_words(part.column("text")), window, anchor)
                 new = np.ones(len(anchors), dtype=bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array((anchors[new] >> np.uint64(64 - ANCHOR_BITS)).view(np.int64)), _ids(part, rows[new])], ["anchor", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array((anchors[new] >> np.uint64(64 - HASH_BITS)).view(np.int64)), _ids(part, rows[new])], ["anchor", "doc_id"])
 
     counts = docs.mapInArrow(emit, "anchor long, doc_id long").groupBy("anchor")
     counts = counts.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    recurring = write_scratch(counts.select("anchor"), "recurring-anchors")
-    log2 = min(FILTER_LOG2_LIMIT, max(10, int(recurring.count() * FILTER_BITS_PER_ANCHOR).bit_length()))
-    place = F.shiftright("anchor", ANCHOR_BITS - log2)
-    cells = recurring.select(F.shiftright(place, 6).alias("cell"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    cells = cells.select("cell", F.expr("shiftleft(1L, bit)").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits"))
-    rows = cells.toPandas()
-    bits = np.zeros(1 << (log2 - 6), dtype=np.uint64)
-    bits[rows["cell"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return bits
+    return hash_filter(write_scratch(counts.select("anchor"), "recurring-anchors"))
 
 
 def _not_first(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -105,13 +92,11 @@ def _repeated_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = recurring.value
-        shift = np.uint64(64 - (len(bits).bit_length() - 1) - 6)
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"))
                 whole, anchors, at, rows = _anchored(words, window, anchor)
-                place = anchors >> shift
-                seen = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                seen = may_hold(bits, anchors)
                 whole, at, rows = whole[seen], at[seen], rows[seen]
                 ids = _ids(part, rows).to_numpy(zero_copy_only=False)
                 known = _not_first(whole, ids)

@@ -95,6 +95,23 @@ def test_near_copies_just_apart_are_not_all_compared(spark, monkeypatch):
     assert compared[-1] < 2 * len(rows)
 
 
+def test_a_common_phrase_brings_no_documents_together(spark, monkeypatch):
+    """Made-up texts that share a phrase, each read by a task of its own."""
+    rng = random.Random(8)
+    phrase = [f"p{i}" for i in range(24)]
+    rows = [(doc, " ".join(phrase + [f"w{rng.randrange(10**6)}" for _ in range(150)])) for doc in range(40)]
+    compared, possible = [], jaccard_join._possible
+
+    def counted(pairs, classes, percent):
+        compared.append(pairs.count())
+        return possible(pairs, classes, percent)
+
+    monkeypatch.setattr(jaccard_join, "_possible", counted)
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs).collect()} == _brute(rows)
+    assert compared == [0, 0]
+
+
 def test_groups_met_by_difference_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "LARGE_GROUP", 3)
     rows = _made_up_texts()
