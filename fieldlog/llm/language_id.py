@@ -28,6 +28,9 @@ UNKNOWN = "und"
 LEAST_SHARE = 0.75
 # Labelled texts of one language and length that such a limit takes.
 LEAST_TEXTS = 20
+# Text bytes counted at once: each letter makes three n-grams of eight bytes, which
+# are gathered and sorted.
+COUNTED_BYTES = 1 << 20
 _EDGE = 1  # stands for what is not a letter
 
 
@@ -86,24 +89,25 @@ class LanguageProfiles:
         return self.languages[best], float(1 - apart[best] / (self.size * len(own)))
 
 
+def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs by language, for one part of the texts at a time."""
+    for batch in batches:
+        for part in slices(batch, "text", COUNTED_BYTES):
+            grams: dict[str, list[np.ndarray]] = {}
+            for language, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+                grams.setdefault(language, []).append(ngrams(text))
+            for language, found in grams.items():
+                codes, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "gram", "n"]
+                )
+
+
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
     """Learn from the whole texts of all rows; those without text or language are
     left out."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                grams: dict[str, list[np.ndarray]] = {}
-                for language, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-                    grams.setdefault(language, []).append(ngrams(text))
-                for language, found in grams.items():
-                    codes, counts = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "gram", "n"]
-                    )
-
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = labelled.mapInArrow(count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}
     for row in sorted(counts.withColumn("rank", rank).where(F.col("rank") <= size).collect(), key=lambda r: r["rank"]):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fieldlog.llm.language_id import LanguageProfiles, held_out, identify_languages, keep_known_languages, learn_profiles, ngrams, run_identify_languages
+from fieldlog.llm.language_id import LanguageProfiles, count_ngrams, held_out, identify_languages, keep_known_languages, learn_profiles, ngrams, run_identify_languages
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -70,3 +72,16 @@ def test_all_labelled_texts_teach(spark):
     text = F.when(F.col("out"), "η γάτα και ο σκύλος").otherwise("the cat and the dog")
     docs = ids.select("doc_id", text.alias("text"), F.when(F.col("out"), "el").otherwise("en").alias("lang"))
     assert keep_known_languages(spark, docs, "").count() == 200
+
+
+def test_counting_takes_little_memory():
+    texts = ["the cat and the dog " * 100] * 3000
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    try:
+        total = sum(sum(out.column("n").to_pylist()) for out in count_ngrams(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == len(ngrams(texts[0])) * len(texts)
+    assert peak < 150 << 20
